@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions import columns as C
 from cohortlab.operators.sequence import attach_neighbours, fill_down, number_within
+from cohortlab.session import ship_package
 from cohortlab.sources.tables import PROCEDURE_LAB_TEXT, read_table
 
 # Patients removed from the analysis (a known protocol deviation).
@@ -78,6 +79,7 @@ class Cohort:
         self.spark = spark
         self.folder = folder
         self.excluded = tuple(excluded)
+        ship_package(spark)
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)

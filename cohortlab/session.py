@@ -31,3 +31,28 @@ def local_session(app: str = "cohortlab", cores: int | str = "*", shuffle_partit
     spark.sparkContext.setLogLevel("ERROR")
     os.environ.setdefault("PYARROW_IGNORE_TIMEZONE", "1")
     return spark
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors (once per application).
+
+    The pandas UDFs and grouped-map functions of the package are unpickled
+    on executors, which need the package on their path; this zips it and adds
+    it with ``addPyFile``, as ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+    import tempfile
+    from pathlib import Path
+
+    package_dir = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="cohortlab-pkg-")) / "cohortlab"
+    archive = shutil.make_archive(str(target), "zip", root_dir=package_dir.parent, base_dir=package_dir.name)
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -67,10 +67,16 @@ class ModelSpec:
     subject: str
     numeric: list[str] = field(default_factory=list)
     categorical: dict[str, str | None] = field(default_factory=dict)
+    order: list[str] | None = None
+
+    @property
+    def terms(self) -> list[str]:
+        """Covariates in formula order (numeric and text covariates interleaved as given)."""
+        return list(self.order) if self.order else [*self.numeric, *self.categorical]
 
     @property
     def columns(self) -> list[str]:
-        return [self.y, self.subject, *self.numeric, *self.categorical]
+        return [self.y, self.subject, *self.terms]
 
     def complete(self) -> DataFrame:
         return self.frame.select(*self.columns).dropna(subset=self.columns)
@@ -112,11 +118,13 @@ def _design(spec: ModelSpec, levels: dict) -> tuple[DataFrame, list[tuple[str, s
     """Complete rows with design columns d1..dq and y; terms as (term, level, column) and level info."""
     rows = spec.complete()
     cols, terms, info = [], [], {}
-    for name in spec.numeric:
-        c = f"_d{len(cols)}"
-        cols.append(F.col(name).cast("double").alias(c))
-        terms.append((name, None, c))
-    for name, base in spec.categorical.items():
+    for name in spec.terms:
+        if name not in spec.categorical:
+            c = f"_d{len(cols)}"
+            cols.append(F.col(name).cast("double").alias(c))
+            terms.append((name, None, c))
+            continue
+        base = spec.categorical[name]
         ordered = _ordered_levels(levels[(spec.name, name)], base, name)
         counts = dict(levels[(spec.name, name)])
         info[name] = (ordered, counts)

@@ -37,14 +37,14 @@ def _with_group(df: DataFrame, group: Sequence[str]) -> tuple[DataFrame, list[st
 def value_positions(df: DataFrame, group: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """One row per (group, distinct non-null value): `_v`, `_cnt`, `_before` (rows below it) and `_n`."""
     src, keys = _with_group(df, group)
-    vals = src.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    vals = src.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
     counts = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.array_distinct(F.percentile_approx("_v", probs, 10 * buckets)).alias("_cuts"))
+        F.array_distinct(F.percentile_approx(F.col("_v").cast("double"), probs, 10 * buckets)).alias("_cuts"))
     bucketed = (join_on_keys(counts, cuts, keys)
-                .withColumn("_b", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))))
+                .withColumn("_b", F.size(F.filter("_cuts", lambda c: c < F.col("_v").cast("double"))))
                 .drop("_cuts"))
     totals = bucketed.groupBy(*keys, "_b").agg(F.sum("_cnt").alias("_bcnt"))
     earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -65,7 +65,7 @@ def attach_midranks(df: DataFrame, group: Sequence[str], value: str, out: str,
                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add the average rank of `value` within `group` to every row (null for a null value)."""
     ranks = midranks(df, group, value, buckets).select(*group, "_v", F.col("_rank").alias(out))
-    keyed = df.withColumn("_v", F.col(value).cast("double"))
+    keyed = df.withColumn("_v", F.col(value))
     return join_on_keys(keyed, ranks, [*group, "_v"], how="left").drop("_v")
 
 

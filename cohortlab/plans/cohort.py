@@ -28,6 +28,7 @@ from cohortlab.functions import columns as C
 from cohortlab.operators.sequence import attach_neighbours, fill_down, number_within
 from cohortlab.session import ship_package
 from cohortlab.sources.tables import PROCEDURE_LAB_TEXT, read_table
+from cohortlab.sources.workspace import shared_folder
 
 # Patients removed from the analysis (a known protocol deviation).
 EXCLUDED_PATIENTS = (52,)
@@ -72,6 +73,47 @@ def decay_rate(after: Column, next_before: Column, next_gap: Column, period: int
     return C.per_28_days(after - next_before, next_gap, period)
 
 
+def exchange_lines(raw: DataFrame, excluded: tuple[int, ...] = EXCLUDED_PATIENTS) -> DataFrame:
+    """Exchange-sheet lines with a patient that is not excluded; lab text as numbers, raw text kept."""
+    kept = raw.where(F.col("patient_id").isNotNull() & ~F.col("patient_id").isin(list(excluded)))
+    parsed = {name: C.parse_number(name) for name in PROCEDURE_LAB_TEXT}
+    kept_raw = {f"raw_{name}": F.col(name) for name in ABSOLUTE_REQUIRED}
+    return (kept.withColumns(kept_raw).withColumns(parsed)
+                .withColumn("date_of_rce", F.to_date("date_of_rce")))
+
+
+def visit_lines(lines: DataFrame) -> DataFrame:
+    """Lines that are visits: both HbA shares present; HbA amounts and the nomogram text derived."""
+    kept = lines.where(F.col("pre_a_percent").isNotNull() & F.col("post_a_percent").isNotNull())
+    return kept.withColumns({
+        "hba_gdl_pre": C.component_amount("pre_rce_hb_g_d_l", PRE_SHARES),
+        "hba_gdl_post": C.component_amount("post_rce_hb_g_d_l", POST_SHARES),
+        "dhtr_likelihood_nomogram_results": C.null_if_equal("dhtr_likelihood_nomogram_results", "N/A"),
+    })
+
+
+def visit_series(lines: DataFrame) -> DataFrame:
+    """Number the visits of each patient by (date, workbook, sheet line); add gaps and decay rates.
+
+    Repeated lines are separate visits.  gap_days is the day difference to the
+    previous visit; the rates compare this visit's value after the exchange with
+    the next visit's value before it, per 28 days of the gap to the next visit.
+    """
+    numbered = number_within(visit_lines(lines), "patient_id", F.col("date_of_rce"), ["workbook"], "sheet_row",
+                             out="visit_number")
+    linked = attach_neighbours(
+        numbered, "patient_id", "visit_number",
+        previous={"date_of_rce": "_prev_date"},
+        following={"date_of_rce": "_next_date", "pre_a_percent": "_next_pre", "hba_gdl_pre": "_next_gdl_pre"})
+    next_gap = F.datediff("_next_date", "date_of_rce")
+    return (linked.withColumns({
+        "rce_procedure": F.concat(F.lit("Procedure"), F.col("visit_number").cast("string")),
+        "gap_days": F.datediff("date_of_rce", "_prev_date").cast("long"),
+        "delta_hba": decay_rate(F.col("post_a_percent"), F.col("_next_pre"), next_gap),
+        "delta_hba_gdl": decay_rate(F.col("hba_gdl_post"), F.col("_next_gdl_pre"), next_gap),
+    }).drop("_prev_date", "_next_date", "_next_pre", "_next_gdl_pre"))
+
+
 class Cohort:
     """Lazily derived analysis tables of one folder of sheet exports."""
 
@@ -84,6 +126,16 @@ class Cohort:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    def materialise(self, name: str) -> DataFrame:
+        """Checkpoint a derived table to the shared folder; later jobs read it instead of recomputing.
+
+        Call it before using the tables derived from `name`.
+        """
+        shared_folder(self.spark)
+        df = getattr(self, name).checkpoint(eager=True)
+        self.__dict__[name] = df
+        return df
+
     def _included(self, column: str) -> Column:
         return F.col(column).isNotNull() & ~F.col(column).isin(list(self.excluded))
 
@@ -92,35 +144,12 @@ class Cohort:
     @cached_property
     def lines(self) -> DataFrame:
         """Exchange-sheet lines of included patients; lab text as numbers, raw text kept."""
-        raw = self.read("procedures").where(self._included("patient_id"))
-        parsed = {name: C.parse_number(name) for name in PROCEDURE_LAB_TEXT}
-        kept_raw = {f"raw_{name}": F.col(name) for name in ABSOLUTE_REQUIRED}
-        return (raw.withColumns(kept_raw).withColumns(parsed)
-                   .withColumn("date_of_rce", F.to_date("date_of_rce")))
+        return exchange_lines(self.read("procedures"), self.excluded)
 
     @cached_property
     def visits(self) -> DataFrame:
         """Visit series: lines with both HbA shares, numbered per patient by (date, workbook, line)."""
-        kept = self.lines.where(F.col("pre_a_percent").isNotNull() & F.col("post_a_percent").isNotNull())
-        kept = kept.withColumns({
-            "hba_gdl_pre": C.component_amount("pre_rce_hb_g_d_l", PRE_SHARES),
-            "hba_gdl_post": C.component_amount("post_rce_hb_g_d_l", POST_SHARES),
-            "dhtr_likelihood_nomogram_results": C.null_if_equal("dhtr_likelihood_nomogram_results", "N/A"),
-        })
-        numbered = number_within(kept, "patient_id", F.col("date_of_rce"), ["workbook"], "sheet_row",
-                                 out="visit_number")
-        linked = attach_neighbours(
-            numbered, "patient_id", "visit_number",
-            previous={"date_of_rce": "_prev_date"},
-            following={"date_of_rce": "_next_date", "pre_a_percent": "_next_pre",
-                       "hba_gdl_pre": "_next_gdl_pre"})
-        next_gap = F.datediff("_next_date", "date_of_rce")
-        return (linked.withColumns({
-            "rce_procedure": F.concat(F.lit("Procedure"), F.col("visit_number").cast("string")),
-            "gap_days": F.datediff("date_of_rce", "_prev_date").cast("long"),
-            "delta_hba": decay_rate(F.col("post_a_percent"), F.col("_next_pre"), next_gap),
-            "delta_hba_gdl": decay_rate(F.col("hba_gdl_post"), F.col("_next_gdl_pre"), next_gap),
-        }).drop("_prev_date", "_next_date", "_next_pre", "_next_gdl_pre"))
+        return visit_series(self.lines)
 
     @cached_property
     def visits_percent(self) -> DataFrame:
@@ -169,14 +198,19 @@ class Cohort:
     def subjects_prepared(self) -> DataFrame:
         return self.subjects.select(*SUBJECT_COLUMNS)
 
+    @cached_property
+    def subjects_with_categories(self) -> DataFrame:
+        """Subject lines with the blood group label and the spleen history flag."""
+        return self.subjects.withColumns({
+            "blood_group": C.composite_label(["G:", F.col("abo_group_11"), " - ", F.col("d_status_12")]),
+            "spleen_history": C.binarize("h_o_hepatomegaly_splenomegaly", "No", "Yes"),
+            "splenectomy": F.col("h_o_surgical_splenectomy"),
+        })
+
     @cached_property
     def subject_categories(self) -> DataFrame:
         """Blood group label and spleen history used by the subject comparisons."""
-        return self.subjects.select(
-            "patient_1",
-            C.composite_label(["G:", F.col("abo_group_11"), " - ", F.col("d_status_12")]).alias("blood_group"),
-            C.binarize("h_o_hepatomegaly_splenomegaly", "No", "Yes").alias("spleen_history"),
-            F.col("h_o_surgical_splenectomy").alias("splenectomy"))
+        return self.subjects_with_categories.select("patient_1", "blood_group", "spleen_history", "splenectomy")
 
     # -- coding sheets --------------------------------------------------------------------------
 

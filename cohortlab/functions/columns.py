@@ -47,7 +47,7 @@ def parse_number(c: str | Column) -> Column:
 def parse_ymd_date(c: str | Column) -> Column:
     """Text to date for YYYY-MM-DD, YYYY/MM/DD and YYYYMMDD; invalid dates are null."""
     text = _col(c)
-    return F.coalesce(*[F.when(text.rlike(rx), F.try_to_date(text, F.lit(fmt))) for rx, fmt in DATE_LAYOUTS])
+    return F.coalesce(*[F.when(text.rlike(rx), F.try_to_date(text, fmt)) for rx, fmt in DATE_LAYOUTS])
 
 
 def code_text(c: str | Column, dtype: T.DataType) -> Column:

@@ -1,7 +1,7 @@
 """Spearman rank correlation as Spark aggregates.
 
 rho is the Pearson correlation of average ranks over complete pairs.  Ranks
-come from ``attach_midranks`` (no window over a whole column) and the
+come from ``attach_midranks_many`` (no window over a whole column) and the
 correlation from the ``covar_samp`` and ``stddev_samp`` aggregates, which are
 partial aggregates and numerically stable.  A constant column gives a null
 rho instead of a division error.
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.distributions import t_two_sided_p_col
-from cohortlab.operators.ranks import attach_midranks
+from cohortlab.operators.ranks import attach_midranks_many
 
 
 def _rho(cov: Column, sx: Column, sy: Column) -> Column:
@@ -31,7 +31,7 @@ def spearman_test(df: DataFrame, x: str, y: str, by: Sequence[str] = (), min_pai
     """
     by = list(by)
     pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*by, x, y)
-    ranked = attach_midranks(attach_midranks(pairs, by, x, "_rx"), by, y, "_ry")
+    ranked = attach_midranks_many(pairs, by, [x, y], ["_rx", "_ry"])
     agg = ranked.groupBy(*by).agg(
         F.count(F.lit(1)).cast("long").alias("n_pairs"),
         F.covar_samp("_rx", "_ry").alias("_cov"), F.stddev_samp("_rx").alias("_sx"),
@@ -50,9 +50,7 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """All ordered pairs after listwise deletion: (var1, var2, rho, n_rows), diagonal included."""
     cols = list(columns)
     kept = df.select(*cols).dropna(subset=cols)
-    ranked = kept
-    for i, c in enumerate(cols):
-        ranked = attach_midranks(ranked, [], c, f"_r{i}")
+    ranked = attach_midranks_many(kept, [], cols, [f"_r{i}" for i in range(len(cols))])
     aggs = [F.count(F.lit(1)).cast("long").alias("n_rows")]
     for i in range(len(cols)):
         aggs.append(F.stddev_samp(f"_r{i}").alias(f"_s{i}"))

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.operators.common import join_on_keys
+from cohortlab.sources.workspace import cut_lineage
 
 DEFAULT_BUCKETS = 64
 
@@ -69,6 +70,27 @@ def attach_midranks(df: DataFrame, group: Sequence[str], value: str, out: str,
     return join_on_keys(keyed, ranks, [*group, "_v"], how="left").drop("_v")
 
 
+def attach_midranks_many(df: DataFrame, group: Sequence[str], columns: Sequence[str], outs: Sequence[str],
+                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add the average rank of each of `columns` within `group`, ranking all columns in one job.
+
+    The columns are stacked to (group, column, value) and ranked together, so
+    the plan holds one ranking however many columns there are; each rank is
+    then joined back by value.  Values are ranked as doubles.
+    """
+    group = list(group)
+    base = cut_lineage(df)
+    stacked = base.select(*group, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_var"), F.col(c).cast("double").alias("_val")) for c in columns])).alias("_s"))
+    stacked = stacked.select(*group, "_s._var", "_s._val")
+    ranks = cut_lineage(midranks(stacked, [*group, "_var"], "_val", buckets))
+    out = base
+    for c, o in zip(columns, outs):
+        r = ranks.where(F.col("_var") == c).select(*group, "_v", F.col("_rank").alias(o))
+        out = join_on_keys(out.withColumn("_v", F.col(c).cast("double")), r, [*group, "_v"], how="left").drop("_v")
+    return out
+
+
 def tie_term(df: DataFrame, group: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Per group: n and T = sum of (t^3 - t) over groups of tied values."""
     src, keys = _with_group(df, group)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlab.operators.common import distinct_with_null, join_on_keys
 from cohortlab.operators.correlation import spearman_matrix, spearman_test
 from cohortlab.operators.hypothesis import cell_counts, chi_square_test, kruskal_wallis, rank_sum_test
-from cohortlab.operators.ranks import attach_midranks
+from cohortlab.operators.ranks import attach_midranks_many
 from cohortlab.operators.regression import trend_band
 from cohortlab.operators.summaries import summarise_values
 from cohortlab.plans.cohort import Cohort
@@ -71,9 +71,8 @@ def burden_correlation(cohort: Cohort, rate: str) -> DataFrame:
         frame = (frame.join(counts, (frame["patient_id"] == counts["_pid"]) & (frame["date_of_rce"] == counts["_day"]),
                             "left").drop("_pid", "_day"))
     kept = frame.dropna(subset=[rate, "ed_count", "admission_count"])
-    ranked = kept
-    for c in (rate, "ed_count", "admission_count"):
-        ranked = attach_midranks(ranked, [], c, f"_r_{c}")
+    measures = [rate, "ed_count", "admission_count"]
+    ranked = attach_midranks_many(kept, [], measures, [f"_r_{c}" for c in measures])
     agg = ranked.agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"), F.stddev_samp(f"_r_{rate}").alias("_sy"),
         *[F.stddev_samp(f"_r_{c}").alias(f"_s_{c}") for c in SHEET_LABELS],

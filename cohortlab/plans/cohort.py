@@ -28,7 +28,7 @@ from cohortlab.functions import columns as C
 from cohortlab.operators.sequence import attach_neighbours, fill_down, number_within
 from cohortlab.session import ship_package
 from cohortlab.sources.tables import PROCEDURE_LAB_TEXT, read_table
-from cohortlab.sources.workspace import shared_folder
+from cohortlab.sources.workspace import cut_lineage
 
 # Patients removed from the analysis (a known protocol deviation).
 EXCLUDED_PATIENTS = (52,)
@@ -126,16 +126,6 @@ class Cohort:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
-    def materialise(self, name: str) -> DataFrame:
-        """Checkpoint a derived table to the shared folder; later jobs read it instead of recomputing.
-
-        Call it before using the tables derived from `name`.
-        """
-        shared_folder(self.spark)
-        df = getattr(self, name).checkpoint(eager=True)
-        self.__dict__[name] = df
-        return df
-
     def _included(self, column: str) -> Column:
         return F.col(column).isNotNull() & ~F.col(column).isin(list(self.excluded))
 
@@ -148,8 +138,13 @@ class Cohort:
 
     @cached_property
     def visits(self) -> DataFrame:
-        """Visit series: lines with both HbA shares, numbered per patient by (date, workbook, line)."""
-        return visit_series(self.lines)
+        """Visit series: lines with both HbA shares, numbered per patient by (date, workbook, line).
+
+        Nearly every report reads the series more than once (rates, ranks,
+        covariates), so it is checkpointed to the shared folder on first use
+        and every later plan starts from that copy.
+        """
+        return cut_lineage(visit_series(self.lines))
 
     @cached_property
     def visits_percent(self) -> DataFrame:
@@ -187,12 +182,12 @@ class Cohort:
         neither = (allo == "No") & (auto == "No")
         joined = joined.withColumn("identif_rbc_alloantibodies", identif)
         found = F.col("identif_rbc_alloantibodies")
-        return joined.withColumn(
+        return cut_lineage(joined.withColumn(
             "rbc_antibodies_new",
             F.when(history & (found == "No"), F.lit("Group 1"))
              .when(neither & (found == "Yes"), F.lit("Group 2"))
              .when(history & (found == "Yes"), F.lit("Group 3"))
-             .when(neither & (found == "No"), F.lit("Group 4")))
+             .when(neither & (found == "No"), F.lit("Group 4"))))
 
     @cached_property
     def subjects_prepared(self) -> DataFrame:

@@ -11,6 +11,7 @@ from cohortlab.operators.hypothesis import (cell_counts, chi_square_test, fisher
 from cohortlab.operators.ranks import exact_quantiles, value_positions
 from cohortlab.operators.summaries import categorical_summary, continuous_summary
 from cohortlab.plans.cohort import Cohort
+from cohortlab.sources.workspace import cut_lineage
 
 TERTILE_LABELS = ("Group 1", "Group 2", "Group 3")
 # Expected cell counts below this switch a categorical comparison to the exact test.
@@ -21,8 +22,8 @@ MONTE_CARLO_SEED = 2024
 
 def patient_medians(cohort: Cohort, rate: str) -> DataFrame:
     """Per patient: the median of its non-null rates; patients without any are absent."""
-    return (exact_quantiles(cohort.visits, ["patient_id"], rate, {"median": 0.5})
-            .select("patient_id", F.col("median").alias(f"median_{rate}")))
+    return cut_lineage(exact_quantiles(cohort.visits, ["patient_id"], rate, {"median": 0.5})
+                       .select("patient_id", F.col("median").alias(f"median_{rate}")))
 
 
 def rate_tertiles(cohort: Cohort, rate: str = "delta_hba") -> DataFrame:
@@ -35,7 +36,7 @@ def rate_tertiles(cohort: Cohort, rate: str = "delta_hba") -> DataFrame:
     group = (F.when(m < F.col("cut_low"), F.lit(TERTILE_LABELS[0]))
               .when(m < F.col("cut_high"), F.lit(TERTILE_LABELS[1]))
               .otherwise(F.lit(TERTILE_LABELS[2])))
-    return joined.select("patient_id", col, "cut_low", "cut_high", group.alias("tertile_group"))
+    return cut_lineage(joined.select("patient_id", col, "cut_low", "cut_high", group.alias("tertile_group")))
 
 
 def subject_rate_tertiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +122,7 @@ PROFILE_COLUMNS = ("variable", "level", "tertile_group", "n", "pct", "mean", "sd
 def tertile_subjects(cohort: Cohort, rate: str, keep: tuple[str, ...] = TERTILE_LABELS) -> DataFrame:
     groups = rate_tertiles(cohort, rate).where(F.col("tertile_group").isin(list(keep)))
     subjects = cohort.subjects.withColumnRenamed("patient_1", "patient_id")
-    return join_on_keys(subjects, groups, ["patient_id"])
+    return cut_lineage(join_on_keys(subjects, groups, ["patient_id"]))
 
 
 def categorical_p_values(rows: DataFrame, variables: tuple[str, ...]) -> DataFrame:

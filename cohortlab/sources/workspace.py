@@ -44,3 +44,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if fmt == "csv":
         reader = reader.option("header", "true")
     return reader.load(path).select(*df.columns)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint `df` to the shared folder and return the checkpointed frame.
+
+    Reports that read one derived table many times (summaries, ranks and tests
+    of the same per-patient rows) would otherwise re-plan and re-run the whole
+    visit derivation once per use; reading the checkpoint keeps each plan small
+    and lets a lost executor's work be re-read instead of recomputed.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)

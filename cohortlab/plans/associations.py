@@ -39,22 +39,22 @@ def code_rate_correlation(cohort: Cohort, sheet: str, rate: str) -> DataFrame:
 
 def ed_event_rate_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Emergency-visit code counts against the HbA-share decay rate."""
-    return code_rate_correlation(Cohort(spark, folder), "ed", "delta_hba")
+    return code_rate_correlation(Cohort.shared(spark, folder), "ed", "delta_hba")
 
 
 def admission_event_rate_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Hospital-admission code counts against the HbA-share decay rate."""
-    return code_rate_correlation(Cohort(spark, folder), "admission", "delta_hba")
+    return code_rate_correlation(Cohort.shared(spark, folder), "admission", "delta_hba")
 
 
 def ed_event_rate_correlation_absolute(spark: SparkSession, folder: str) -> DataFrame:
     """Emergency-visit code counts against the HbA-amount decay rate."""
-    return code_rate_correlation(Cohort(spark, folder), "ed", "delta_hba_gdl")
+    return code_rate_correlation(Cohort.shared(spark, folder), "ed", "delta_hba_gdl")
 
 
 def admission_event_rate_correlation_absolute(spark: SparkSession, folder: str) -> DataFrame:
     """Hospital-admission code counts against the HbA-amount decay rate."""
-    return code_rate_correlation(Cohort(spark, folder), "admission", "delta_hba_gdl")
+    return code_rate_correlation(Cohort.shared(spark, folder), "admission", "delta_hba_gdl")
 
 
 def visit_event_counts(cohort: Cohort, sheet: str, name: str) -> DataFrame:
@@ -87,17 +87,17 @@ def burden_correlation(cohort: Cohort, rate: str) -> DataFrame:
 
 def event_burden_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Per-visit event counts, zeros included, against the HbA-share decay rate."""
-    return burden_correlation(Cohort(spark, folder), "delta_hba")
+    return burden_correlation(Cohort.shared(spark, folder), "delta_hba")
 
 
 def event_burden_correlation_absolute(spark: SparkSession, folder: str) -> DataFrame:
     """Per-visit event counts, zeros included, against the HbA-amount decay rate."""
-    return burden_correlation(Cohort(spark, folder), "delta_hba_gdl")
+    return burden_correlation(Cohort.shared(spark, folder), "delta_hba_gdl")
 
 
 def target_vs_achieved_hct(spark: SparkSession, folder: str) -> DataFrame:
     """Spearman test of goal against achieved haematocrit, and the patients the visits cover."""
-    visits = Cohort(spark, folder).visits
+    visits = Cohort.shared(spark, folder).visits
     test = spearman_test(visits, "goal_target_post_rce_hct_percent", "post_rce_hct_percent")
     patients = visits.agg(distinct_with_null("patient_id").alias("n_patients"))
     return test.crossJoin(patients)
@@ -105,7 +105,7 @@ def target_vs_achieved_hct(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_hct_trend_band(spark: SparkSession, folder: str) -> DataFrame:
     """Fitted line and 95% band of achieved against goal haematocrit on 80 grid points."""
-    visits = Cohort(spark, folder).visits
+    visits = Cohort.shared(spark, folder).visits
     return trend_band(visits, "goal_target_post_rce_hct_percent", "post_rce_hct_percent")
 
 
@@ -115,14 +115,14 @@ SCREEN_MEASURES = ("goal_target_post_rce_hct_percent", "goal_target_post_rce_hb_
 
 def visit_measure_spearman_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Spearman matrix of visit measures after listwise deletion (HbA share)."""
-    frame = Cohort(spark, folder).model_frame
+    frame = Cohort.shared(spark, folder).model_frame
     return spearman_matrix(frame, ["delta_hba", "pre_a_percent", "post_a_percent", *SCREEN_MEASURES[:-2],
                                    "mean_age_unit", "gap_days"])
 
 
 def visit_measure_spearman_matrix_absolute(spark: SparkSession, folder: str) -> DataFrame:
     """Spearman matrix of visit measures after listwise deletion (HbA amount)."""
-    frame = Cohort(spark, folder).model_frame
+    frame = Cohort.shared(spark, folder).model_frame
     return spearman_matrix(frame, ["delta_hba_gdl", "hba_gdl_pre", "hba_gdl_post", *SCREEN_MEASURES[:-2],
                                    "mean_age_unit", "gap_days"])
 
@@ -136,19 +136,19 @@ def patient_rates_with_subjects(cohort: Cohort, columns: list[str]) -> DataFrame
 
 def rate_rank_sum_by_sex(spark: SparkSession, folder: str) -> DataFrame:
     """Wilcoxon rank-sum test of the per-patient mean decay rate, female against male."""
-    rows = patient_rates_with_subjects(Cohort(spark, folder), ["sex_3"])
+    rows = patient_rates_with_subjects(Cohort.shared(spark, folder), ["sex_3"])
     return rank_sum_test(rows, "y", "sex_3", "Female", "Male").select("n1", "n2", "statistic_w", "p_value")
 
 
 def rate_kruskal_by_antibody_group(spark: SparkSession, folder: str) -> DataFrame:
     """Kruskal-Wallis test of the per-patient mean decay rate across antibody groups."""
-    rows = patient_rates_with_subjects(Cohort(spark, folder), ["rbc_antibodies_new"])
+    rows = patient_rates_with_subjects(Cohort.shared(spark, folder), ["rbc_antibodies_new"])
     return kruskal_wallis(rows, "y", "rbc_antibodies_new")
 
 
 def antibody_genotype_chi_square(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson chi-square of antibody group against genotype group over subject lines."""
-    cells = cell_counts(Cohort(spark, folder).subjects, "rbc_antibodies_new", "scd_genotype_2cat")
+    cells = cell_counts(Cohort.shared(spark, folder).subjects, "rbc_antibodies_new", "scd_genotype_2cat")
     return chi_square_test(cells)
 
 
@@ -157,7 +157,7 @@ SUMMARY_COLUMNS = ("n", "missing", "mean", "sd", "median", "min", "max", "p25",
 
 def unit_age_by_antibody(spark: SparkSession, folder: str) -> DataFrame:
     """Per-patient mean unit age (null if any unit age is missing) by antibody group, with a rank-sum test."""
-    cohort = Cohort(spark, folder)
+    cohort = Cohort.shared(spark, folder)
     age = F.col("age_of_unit")
     per_patient = cohort.visit_units.groupBy("patient_id").agg(
         F.when(F.count(age) == F.count(F.lit(1)), F.avg(age)).alias("mean_age_unit"))
@@ -170,7 +170,7 @@ def unit_age_by_antibody(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_totals_by_antibody(spark: SparkSession, folder: str) -> DataFrame:
     """Per-patient totals of coded events on visit days, by antibody group, with rank-sum tests."""
-    cohort = Cohort(spark, folder)
+    cohort = Cohort.shared(spark, folder)
     visits = cohort.visits.select("patient_id", "date_of_rce")
     parts = []
     for sheet, variable in (("ed", "ed_total"), ("admission", "admission_total")):

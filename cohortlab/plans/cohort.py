@@ -117,12 +117,36 @@ def visit_series(lines: DataFrame) -> DataFrame:
 class Cohort:
     """Lazily derived analysis tables of one folder of sheet exports."""
 
+    _shared: dict[tuple, "Cohort"] = {}
+
     def __init__(self, spark: SparkSession, folder: str, excluded: tuple[int, ...] = EXCLUDED_PATIENTS):
         self.spark = spark
         self.folder = folder
         self.excluded = tuple(excluded)
+        self._derived: dict[tuple, DataFrame] = {}
         ship_package(spark)
 
+    @classmethod
+    def shared(cls, spark: SparkSession, folder: str, excluded: tuple[int, ...] = EXCLUDED_PATIENTS) -> "Cohort":
+        """The cohort of `folder` for this Spark application, derived once and reused by every report.
+
+        Reports of one application then read the same checkpointed visit series,
+        subject lines and patient groups instead of deriving them again.  The
+        folder's tables are taken as unchanging while the application runs;
+        construct ``Cohort`` directly for a fresh derivation.
+        """
+        key = (spark.sparkContext.applicationId, folder.rstrip("/"), tuple(excluded))
+        cohort = cls._shared.get(key)
+        if cohort is None:
+            cohort = cls._shared[key] = cls(spark, folder, excluded)
+        return cohort
+
+    def derived(self, key: tuple, build) -> DataFrame:
+        """A table derived from this cohort by `build()`, built once per key."""
+        if key not in self._derived:
+            self._derived[key] = build()
+        return self._derived[key]
+
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 

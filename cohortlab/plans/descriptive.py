@@ -19,7 +19,7 @@ def patient_rate_means(cohort: Cohort, rate: str = "delta_hba") -> DataFrame:
 
 def subject_rate_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per-patient roll-up of the visit series and its decay rates."""
-    visits = Cohort(spark, folder).visits
+    visits = Cohort.shared(spark, folder).visits
     d = F.col("delta_hba")
     rollup = visits.groupBy("patient_id").agg(
         F.count(F.lit(1)).cast("long").alias("n_visits"), F.count(d).cast("long").alias("n_rates"),
@@ -35,7 +35,7 @@ def subject_rate_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_by_genotype_group(spark: SparkSession, folder: str) -> DataFrame:
     """Patient count, mean and spread of per-patient mean decay rates by genotype group."""
-    cohort = Cohort(spark, folder)
+    cohort = Cohort.shared(spark, folder)
     y = patient_rate_means(cohort)
     groups = cohort.subjects.select(F.col("patient_1").alias("_pid"), "scd_genotype_2cat")
     joined = y.join(groups, y["patient_id"] == groups["_pid"], "left")
@@ -46,19 +46,19 @@ def rate_by_genotype_group(spark: SparkSession, folder: str) -> DataFrame:
 
 def visit_model_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per-visit covariates of the rate models: mean unit age, its band, HbC rise."""
-    return Cohort(spark, folder).visit_features.select(
+    return Cohort.shared(spark, folder).visit_features.select(
         "workbook", "sheet_row", "patient_id", "date_of_rce", "mean_age_unit", "class_age_unit", "pre_hbc",
         "post_hbc", "received_a_c_trait_unit")
 
 
 def subject_category_recode(spark: SparkSession, folder: str) -> DataFrame:
     """Blood group label and spleen history flag per subject line."""
-    return Cohort(spark, folder).subject_categories
+    return Cohort.shared(spark, folder).subject_categories
 
 
 def visit_missing_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Visit lines lacking a value needed for the g/dL amounts, once per missing cell."""
-    visits = Cohort(spark, folder).visits
+    visits = Cohort.shared(spark, folder).visits
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"raw_{c}").alias("raw"),
                                F.col(c).alias("number")) for c in ABSOLUTE_REQUIRED])
     long = visits.select("workbook", "sheet_row", "patient_id", "date_of_rce", F.explode(cells).alias("_c"))
@@ -71,7 +71,7 @@ def visit_missing_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def visit_code_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Coded events per (sheet, patient, date); lines without a code count as zero."""
-    cohort = Cohort(spark, folder)
+    cohort = Cohort.shared(spark, folder)
     parts = []
     for sheet, events in (("ed", cohort.ed_events), ("admission", cohort.admission_events)):
         parts.append(events.groupBy("patient_id", "data_of_rce").agg(
@@ -83,7 +83,7 @@ def visit_code_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_patient_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and exact distinct patients (a null id counting once) of each prepared table."""
-    cohort = Cohort(spark, folder)
+    cohort = Cohort.shared(spark, folder)
     tables = (("prepare_visits_percent", cohort.visits, "patient_id"),
               ("prepare_visits_absolute", cohort.visits, "patient_id"),
               ("prepare_subjects", cohort.subjects, "patient_1"),
@@ -105,24 +105,24 @@ def code_frequencies(events: DataFrame) -> DataFrame:
 
 def ed_code_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency table of cleaned emergency-visit codes."""
-    return code_frequencies(Cohort(spark, folder).ed_events)
+    return code_frequencies(Cohort.shared(spark, folder).ed_events)
 
 
 def admission_code_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency table of cleaned hospital-admission codes."""
-    return code_frequencies(Cohort(spark, folder).admission_events)
+    return code_frequencies(Cohort.shared(spark, folder).admission_events)
 
 
 def antibody_group_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     """Observed combinations of the derived antibody group and its inputs."""
     keys = ["rbc_antibodies_new", "h_o_rbc_alloantibodies", "h_o_rbc_autoantibodies", "identif_rbc_alloantibodies"]
-    return Cohort(spark, folder).subjects.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("n"))
+    return Cohort.shared(spark, folder).subjects.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("n"))
 
 
 def nomogram_facet_points(spark: SparkSession, folder: str) -> DataFrame:
     """Pre against post HbA share per nomogram level, with multiplicity."""
     keys = ["dhtr_likelihood_nomogram_results", "pre_a_percent", "post_a_percent"]
-    return Cohort(spark, folder).visits.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("n"))
+    return Cohort.shared(spark, folder).visits.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("n"))
 
 
 SUBJECT_CATEGORIES = ("sex_3", "race_4", "scd_genotype_2cat", "rbc_antibodies", "rbc_antibodies_new",
@@ -131,7 +131,7 @@ SUBJECT_CATEGORIES = ("sex_3", "race_4", "scd_genotype_2cat", "rbc_antibodies",
 
 def subject_categorical_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Level counts, percentages and missing counts of the subject categories."""
-    return categorical_summary(Cohort(spark, folder).subjects, SUBJECT_CATEGORIES)
+    return categorical_summary(Cohort.shared(spark, folder).subjects, SUBJECT_CATEGORIES)
 
 
 VISIT_MEASURES = ("pre_a_percent", "post_a_percent", "delta_hba", "gap_days", "goal_target_post_rce_hct_percent",
@@ -140,12 +140,12 @@ VISIT_MEASURES = ("pre_a_percent", "post_a_percent", "delta_hba", "gap_days", "g
 
 def visit_measure_summary(spark: SparkSession, folder: str) -> DataFrame:
     """n, missing, mean, sd, median, range and type-2 quartiles of the main visit measures."""
-    return continuous_summary(Cohort(spark, folder).visits, VISIT_MEASURES)
+    return continuous_summary(Cohort.shared(spark, folder).visits, VISIT_MEASURES)
 
 
 def within_subject_variability(spark: SparkSession, folder: str) -> DataFrame:
     """Median and quartiles over patients of each patient's decay-rate standard deviation."""
-    visits = Cohort(spark, folder).visits
+    visits = Cohort.shared(spark, folder).visits
     parts = []
     for measure in ("delta_hba", "delta_hba_gdl"):
         sds = (visits.groupBy("patient_id").agg(F.when(F.count(measure) >= 2, F.stddev_samp(measure)).alias("sd"))
@@ -158,7 +158,7 @@ def within_subject_variability(spark: SparkSession, folder: str) -> DataFrame:
 
 def unit_age_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Type-7 quantiles, range and IQR of blood-unit age per product code over all unit rows."""
-    units = Cohort(spark, folder).read("unit_ages").where(F.col("age_of_unit").isNotNull())
+    units = Cohort.shared(spark, folder).read("unit_ages").where(F.col("age_of_unit").isNotNull())
     q = exact_quantiles(units, ["product_code"], "age_of_unit",
                         {"p0": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p100": 1.0}, qtype=7)
     return q.select("product_code", "n", "p0", "p25", "p50", "p75", "p100",
@@ -173,7 +173,7 @@ CATEGORY_DISTINCT_LIMIT = 10
 
 def baseline_table_by_antibody_group(spark: SparkSession, folder: str) -> DataFrame:
     """Subject traits overall and per antibody group: continuous and categorical rows."""
-    subjects = Cohort(spark, folder).subjects.where(F.col("rbc_antibodies_new").isNotNull())
+    subjects = Cohort.shared(spark, folder).subjects.where(F.col("rbc_antibodies_new").isNotNull())
     rows = subjects.withColumn("group_name", F.explode(F.array(F.lit("Overall"), F.col("rbc_antibodies_new"))))
     distinct = subjects.agg(*[F.count_distinct(c).alias(c) for c in BASELINE_NUMBERS])
     kinds = distinct.unpivot([], list(BASELINE_NUMBERS), "variable", "_distinct")

@@ -22,12 +22,17 @@ MONTE_CARLO_SEED = 2024
 
 def patient_medians(cohort: Cohort, rate: str) -> DataFrame:
     """Per patient: the median of its non-null rates; patients without any are absent."""
-    return cut_lineage(exact_quantiles(cohort.visits, ["patient_id"], rate, {"median": 0.5})
-                       .select("patient_id", F.col("median").alias(f"median_{rate}")))
+    return cohort.derived(("medians", rate), lambda: cut_lineage(
+        exact_quantiles(cohort.visits, ["patient_id"], rate, {"median": 0.5})
+        .select("patient_id", F.col("median").alias(f"median_{rate}"))))
 
 
 def rate_tertiles(cohort: Cohort, rate: str = "delta_hba") -> DataFrame:
     """Patients split by the type-7 tertiles of their median rate; a median equal to a cut goes up."""
+    return cohort.derived(("tertiles", rate), lambda: _rate_tertiles(cohort, rate))
+
+
+def _rate_tertiles(cohort: Cohort, rate: str) -> DataFrame:
     medians = patient_medians(cohort, rate)
     col = f"median_{rate}"
     cuts = exact_quantiles(medians, [], col, {"cut_low": 1.0 / 3.0, "cut_high": 2.0 / 3.0}).drop("n")
@@ -41,17 +46,17 @@ def rate_tertiles(cohort: Cohort, rate: str = "delta_hba") -> DataFrame:
 
 def subject_rate_tertiles(spark: SparkSession, folder: str) -> DataFrame:
     """Tertile groups of the patients' median decay rate (HbA share)."""
-    return rate_tertiles(Cohort(spark, folder), "delta_hba")
+    return rate_tertiles(Cohort.shared(spark, folder), "delta_hba")
 
 
 def subject_rate_tertiles_absolute(spark: SparkSession, folder: str) -> DataFrame:
     """Tertile groups of the patients' median decay rate (HbA amount)."""
-    return rate_tertiles(Cohort(spark, folder), "delta_hba_gdl")
+    return rate_tertiles(Cohort.shared(spark, folder), "delta_hba_gdl")
 
 
 def rank_subjects_by_median(spark: SparkSession, folder: str) -> DataFrame:
     """Patients ordered by median decay rate, ties broken by id: unique positions 1..n."""
-    medians = patient_medians(Cohort(spark, folder), "delta_hba")
+    medians = patient_medians(Cohort.shared(spark, folder), "delta_hba")
     by_median = value_positions(medians, [], "median_delta_hba").select(
         F.col("_v").alias("median_delta_hba"), F.col("_before").alias("_b1"))
     within = value_positions(medians, ["median_delta_hba"], "patient_id").select(
@@ -81,12 +86,12 @@ def boxplot_stats(cohort: Cohort, rate: str) -> DataFrame:
 
 def subject_rate_boxplot_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot statistics of each patient's decay rates (HbA share)."""
-    return boxplot_stats(Cohort(spark, folder), "delta_hba")
+    return boxplot_stats(Cohort.shared(spark, folder), "delta_hba")
 
 
 def subject_rate_boxplot_stats_absolute(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot statistics of each patient's decay rates (HbA amount)."""
-    return boxplot_stats(Cohort(spark, folder), "delta_hba_gdl")
+    return boxplot_stats(Cohort.shared(spark, folder), "delta_hba_gdl")
 
 
 def nomogram_heatmap(cohort: Cohort, rate: str) -> DataFrame:
@@ -106,12 +111,12 @@ def nomogram_heatmap(cohort: Cohort, rate: str) -> DataFrame:
 
 def nomogram_heatmap_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Patient by nomogram-level visit counts within each decay-rate tertile group."""
-    return nomogram_heatmap(Cohort(spark, folder), "delta_hba")
+    return nomogram_heatmap(Cohort.shared(spark, folder), "delta_hba")
 
 
 def nomogram_heatmap_cells_absolute(spark: SparkSession, folder: str) -> DataFrame:
     """Patient by nomogram-level visit counts within each g/dL decay-rate tertile group."""
-    return nomogram_heatmap(Cohort(spark, folder), "delta_hba_gdl")
+    return nomogram_heatmap(Cohort.shared(spark, folder), "delta_hba_gdl")
 
 
 PROFILE_CATEGORIES = ("sex_3", "race_4", "scd_genotype_2cat", "rbc_antibodies_new", "rbc_antibodies")
@@ -161,25 +166,25 @@ def group_profile(rows: DataFrame, numbers: tuple[str, ...], continuous_test: st
 
 def tertile_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Subject traits across the three decay-rate groups with a test per trait."""
-    rows = tertile_subjects(Cohort(spark, folder), "delta_hba")
+    rows = tertile_subjects(Cohort.shared(spark, folder), "delta_hba")
     return group_profile(rows, ("age_years_2", "height_cm_5", "weight_kg_6", "median_delta_hba"), "kruskal")
 
 
 def tertile_profile_absolute(spark: SparkSession, folder: str) -> DataFrame:
     """Subject traits across the three g/dL decay-rate groups with a test per trait."""
-    rows = tertile_subjects(Cohort(spark, folder), "delta_hba_gdl")
+    rows = tertile_subjects(Cohort.shared(spark, folder), "delta_hba_gdl")
     return group_profile(rows, ("age_years_2", "height_cm_5", "weight_kg_6", "median_delta_hba_gdl"), "kruskal")
 
 
 def tertile_extremes_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Subject traits of the lowest against the highest decay-rate group only."""
-    rows = tertile_subjects(Cohort(spark, folder), "delta_hba", keep=(TERTILE_LABELS[0], TERTILE_LABELS[2]))
+    rows = tertile_subjects(Cohort.shared(spark, folder), "delta_hba", keep=(TERTILE_LABELS[0], TERTILE_LABELS[2]))
     return group_profile(rows, ("age_years_2", "height_cm_5", "weight_kg_6", "median_delta_hba"), "rank_sum")
 
 
 def tertile_sex_fisher_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Two-sided Fisher exact test of tertile group against sex."""
-    rows = tertile_subjects(Cohort(spark, folder), "delta_hba")
+    rows = tertile_subjects(Cohort.shared(spark, folder), "delta_hba")
     cells = cell_counts(rows, "tertile_group", "sex_3")
     return fisher_exact(cells).select("n", "p_value")
 
@@ -188,6 +193,6 @@ def tertile_race_fisher_monte_carlo(spark: SparkSession, folder: str,
                                     replicates: int = MONTE_CARLO_REPLICATES,
                                     seed: int = MONTE_CARLO_SEED) -> DataFrame:
     """Resampled Fisher test of tertile group against race; the seed fixes the result."""
-    rows = tertile_subjects(Cohort(spark, folder), "delta_hba")
+    rows = tertile_subjects(Cohort.shared(spark, folder), "delta_hba")
     cells = cell_counts(rows, "tertile_group", "race_4")
     return fisher_monte_carlo(spark, cells, replicates=replicates, seed=seed)

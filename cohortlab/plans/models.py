@@ -55,7 +55,7 @@ def adjusted_spec(cohort: Cohort, rate: str) -> ModelSpec:
 def adjusted_rate_model(spark: SparkSession, folder: str, rate: str, name: str,
                         root: str | None = None) -> DataFrame:
     """Fit the adjusted random-intercept model; write its frame and coefficients, warn on a singular fit."""
-    cohort = Cohort(spark, folder)
+    cohort = Cohort.shared(spark, folder)
     spec = adjusted_spec(cohort, rate)
     frame = write_table(spec.complete(), output_path(spark, f"{name}_frame", root))
     spec.frame = frame
@@ -78,7 +78,7 @@ def adjusted_rate_model_absolute(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Levels of the model's text covariates in model order, baseline first, with row counts."""
-    cohort = Cohort(spark, folder)
+    cohort = Cohort.shared(spark, folder)
     spec = adjusted_spec(cohort, "delta_hba")
     levels = discover_levels([spec])
     rows = []
@@ -112,17 +112,17 @@ def mixed_screen(cohort: Cohort, rate: str, share_terms: tuple[str, ...]) -> Dat
 
 def mixed_model_screen(spark: SparkSession, folder: str) -> DataFrame:
     """One random-intercept model of the HbA-share decay rate per visit covariate."""
-    return mixed_screen(Cohort(spark, folder), "delta_hba", SCREEN_SHARE_TERMS)
+    return mixed_screen(Cohort.shared(spark, folder), "delta_hba", SCREEN_SHARE_TERMS)
 
 
 def mixed_model_screen_absolute(spark: SparkSession, folder: str) -> DataFrame:
     """One random-intercept model of the HbA-amount decay rate per visit covariate."""
-    return mixed_screen(Cohort(spark, folder), "delta_hba_gdl", SCREEN_AMOUNT_TERMS)
+    return mixed_screen(Cohort.shared(spark, folder), "delta_hba_gdl", SCREEN_AMOUNT_TERMS)
 
 
 def visit_rate_univariable_ols(spark: SparkSession, folder: str) -> DataFrame:
     """Visit-level least squares of the decay rate on each visit covariate alone."""
-    frame = screen_frame(Cohort(spark, folder))
+    frame = screen_frame(Cohort.shared(spark, folder))
     terms = (*SCREEN_SHARE_TERMS, *SCREEN_COMMON_TERMS)
     numeric = [t for t in terms if t not in SCREEN_BASELINES]
     out = univariable_ols(frame, "delta_hba", numeric, SCREEN_BASELINES, order=list(terms))
@@ -131,7 +131,7 @@ def visit_rate_univariable_ols(spark: SparkSession, folder: str) -> DataFrame:
 
 def nomogram_marginal_means(spark: SparkSession, folder: str) -> DataFrame:
     """Model-based mean decay rate per nomogram level (random intercept per patient)."""
-    cohort = Cohort(spark, folder)
+    cohort = Cohort.shared(spark, folder)
     spec = ModelSpec("nomogram", cohort.visits, "delta_hba", "patient_id", [],
                      {"dhtr_likelihood_nomogram_results": "Low"})
     fit = fit_random_intercept(spark, [spec]).where(F.col("term") != "(Intercept)")
@@ -153,12 +153,12 @@ def tertile_mixed(cohort: Cohort, rate: str) -> DataFrame:
 
 def tertile_mixed_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Visit measures compared between HbA-share decay-rate tertile groups, one model per outcome."""
-    return tertile_mixed(Cohort(spark, folder), "delta_hba")
+    return tertile_mixed(Cohort.shared(spark, folder), "delta_hba")
 
 
 def tertile_mixed_comparison_absolute(spark: SparkSession, folder: str) -> DataFrame:
     """Visit measures compared between HbA-amount decay-rate tertile groups, one model per outcome."""
-    return tertile_mixed(Cohort(spark, folder), "delta_hba_gdl")
+    return tertile_mixed(Cohort.shared(spark, folder), "delta_hba_gdl")
 
 
 # Subject covariates of the per-patient regressions and their baselines (None: first level).
@@ -181,9 +181,9 @@ def subject_rate_regression(cohort: Cohort, rate: str) -> DataFrame:
 
 def subject_rate_regression_percent(spark: SparkSession, folder: str) -> DataFrame:
     """Per-patient mean HbA-share decay rate regressed on each subject trait alone."""
-    return subject_rate_regression(Cohort(spark, folder), "delta_hba")
+    return subject_rate_regression(Cohort.shared(spark, folder), "delta_hba")
 
 
 def subject_rate_regression_absolute(spark: SparkSession, folder: str) -> DataFrame:
     """Per-patient mean HbA-amount decay rate regressed on each subject trait alone."""
-    return subject_rate_regression(Cohort(spark, folder), "delta_hba_gdl")
+    return subject_rate_regression(Cohort.shared(spark, folder), "delta_hba_gdl")

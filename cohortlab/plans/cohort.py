@@ -301,9 +301,13 @@ class Cohort:
 
     @cached_property
     def model_frame(self) -> DataFrame:
-        """Visits with visit, unit and subject covariates; repeated subject lines repeat visits."""
+        """Visits with visit, unit and subject covariates; repeated subject lines repeat visits.
+
+        The model reports fit many models (one per screened covariate) on this
+        frame, so it is checkpointed once and every model branch scans the copy.
+        """
         subjects = self.subjects.select(
             F.col("patient_1").alias("_pid"), "rbc_antibodies_new", "age_years_2", "height_cm_5", "weight_kg_6",
             "sex_3", "scd_genotype_2cat")
         features = self.visit_features
-        return features.join(subjects, features["patient_id"] == subjects["_pid"], "left").drop("_pid")
+        return cut_lineage(features.join(subjects, features["patient_id"] == subjects["_pid"], "left").drop("_pid"))

@@ -8,14 +8,14 @@ components need.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.common import stored
+from cohortlab.llm.common import power_of_two, stored
 
 # Members and shingles that one side of a comparison holds on average.
 BLOCK_MEMBERS = 1000
@@ -40,12 +40,22 @@ class Forest:
 
     def link(self, a: np.ndarray, b: np.ndarray) -> None:
         apart = self.roots(a) != self.roots(b)
-        parent, find = self.parent, self._find
         for x, y in zip(a[apart].tolist(), b[apart].tolist()):
-            p, q = find(x), find(y)
-            if p != q:
-                parent[max(p, q)] = min(p, q)
-                self.links.append((x, y))
+            self.join(x, y)
+
+    def join(self, x: int, y: int) -> None:
+        p, q = self._find(x), self._find(y)
+        if p != q:
+            self.parent[max(p, q)] = min(p, q)
+            self.links.append((x, y))
+
+    @classmethod
+    def spanning(cls, n: int, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+        """Links that hold the same positions together as all pairs (a, b)."""
+        forest = cls(n)
+        for at in range(0, len(a), 4 * n):
+            forest.link(a[at:at + 4 * n], b[at:at + 4 * n])
+        return forest.links
 
     def _find(self, x: int) -> int:
         parent = self.parent
@@ -106,25 +116,49 @@ def _shared(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
-def exact_links(members: DataFrame, shingles: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], percent: int) -> DataFrame:
-    """Links (a, b) that span all pairs of a cluster with 100 * intersection >= percent * union.
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Which texts of loose clusters meet in which comparison and task.
 
-    `members` has cluster, node, size (shingles, about) and text. A large
-    cluster is cut into blocks, and every two blocks meet in a task of their own.
+    `members` has cluster, node and size (shingles, about). Its rows come back
+    with `pair`, a number of the comparison, and `task`. A small cluster is one
+    comparison, and many of them share a task; a large one is cut into blocks,
+    and every two blocks meet in a task of their own. Lone members are left out.
     """
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("size").alias("shingles"))
-    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_MEMBERS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
-    sizes = sizes.where("n > 1").select("cluster", F.greatest(blocks, F.lit(1)).alias("blocks"))
-    rows = members.join(sizes, "cluster").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    sizes = stored(members.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("size").alias("shingles")).where("n > 1"))
+    tasks = power_of_two((sizes.agg(F.sum("shingles")).first()[0] or 0) / BLOCK_SHINGLES)
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_MEMBERS, F.col("shingles") / BLOCK_SHINGLES, F.lit(1))).cast("int")
+    rows = members.join(sizes.select("cluster", blocks.alias("blocks")), "cluster")
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "text")
+    pair = F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other"))
+    task = F.when(F.col("blocks") == 1, F.pmod(pair, F.lit(tasks))).otherwise(pair)
+    return rows.withColumn("pair", pair).withColumn("task", task).drop("own", "other", "blocks")
+
+
+def exact_links(texts: DataFrame, shingles: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], percent: int) -> DataFrame:
+    """Links (a, b) that span all pairs of a comparison with 100 * intersection >= percent * union.
+
+    `texts` has task, pair, node and text.
+    """
 
     def link(group: pa.Table) -> pa.Table:
+        group = group.sort_by("pair")
+        nodes, pairs = group["node"].to_numpy(), group["pair"].to_numpy()
         sets, starts = shingles(group["text"])
-        inter, size = _shared(sets, starts), np.diff(starts)
-        a, b = np.nonzero(np.triu(100 * inter >= percent * (size[:, None] + size - inter), 1) & (inter > 0))
-        forest = Forest(len(size))
-        forest.link(a, b)
-        return forest.edges(group["node"].to_numpy())
-
-    return rows.groupBy("cluster", "i", "j").applyInArrow(link, "a long, b long")
+        forest = Forest(len(nodes))
+        cuts = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1], [True]]))
+        for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            if high - low == 2:
+                one, middle, two = starts[low:high + 1]
+                n = len(np.intersect1d(sets[one:middle], sets[middle:two], assume_unique=True))
+                if n and 100 * n >= percent * (two - one - n):
+                    forest.join(low, low + 1)
+            elif high - low > 2:
+                own = starts[low:high + 1]
+                inter, size = _shared(sets[own[0]:own[-1]], own - own[0]), np.diff(own)
+                a, b = np.nonzero(np.triu(100 * inter >= percent * (size[:, None] + size - inter), 1) & (inter > 0))
+                for x, y in Forest.spanning(high - low, a, b):
+                    forest.join(low + x, low + y)
+        return forest.edges(nodes)
+
+    return texts.select("task", "pair", "node", "text").groupBy("task").applyInArrow(link, "a long, b long")

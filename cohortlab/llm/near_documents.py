@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.common import mix, python_ready, row_key, shingle_sets, stored
-from cohortlab.llm.links import Forest, connected_components, exact_links, join_checked
+from cohortlab.llm.links import Forest, connected_components, exact_links, in_blocks, join_checked
 
 TREES, DEPTH, SHARED = 16, 8, 3
 NEIGHBOURS = 2048
@@ -131,8 +131,8 @@ def near_document_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     sets = stored(rows.groupBy("node").agg(F.min("key").alias("key"), F.min("doc_id").alias("doc_id"),
                                            F.first("n_shingles").alias("size"), F.first("hashes").alias("hashes")))
     clusters = _loose_clusters(sets.select("node", "hashes"))
-    members = stored(sets.join(clusters, "node").select("cluster", "node", "size", "key"))
-    texts = join_checked(docs.select(row_key().alias("key"), "text"), members, ["key"], 32)
+    members = stored(in_blocks(sets.join(clusters, "node").select("cluster", "node", "size", "key")))
+    texts = join_checked(docs.select(row_key().alias("key"), "text"), members, ["key"], 48)
     links = exact_links(texts, lambda text: shingle_sets(text, size), percent)
     groups = connected_components(links).withColumnRenamed("component", "group")
     named = sets.select("node", "doc_id").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.common import byte_hashes, mix, python_ready, row_key, stored, utf8
-from cohortlab.llm.links import Forest, connected_components, exact_links, join_checked
+from cohortlab.llm.links import Forest, connected_components, exact_links, in_blocks, join_checked
 from cohortlab.llm.near_documents import looks_similar, two_bits
 
 SHINGLE = 8
@@ -129,6 +129,11 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return
     table = pa.Table.from_batches(batches)
     band, node, sketch = (table[c].to_numpy() for c in ("band", "node", "sketch"))
+    order = np.argsort(band)
+    again = np.concatenate([[False], band[order][1:] == band[order][:-1], [False]])
+    order = order[again[1:] | again[:-1]]  # only keys of several lines
+    order = order[np.lexsort((node[order], sketch[order], band[order]))]
+    band, node, sketch = band[order], node[order], sketch[order]
     sketch, forest, left = sketch.view(np.uint64)[:, None], Forest(len(band)), np.arange(len(band))
     for step in range(1, NEIGHBOURS + 1):
         left = left[left + step < len(band)]
@@ -157,14 +162,15 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         F.min(first).alias("first"), *[F.first(c).alias(c) for c in ("size", "bands", "sketch")]))
     tasks = max(1, lines.count() * BANDS // ROWS_PER_TASK)
     banded = lines.select(F.explode("bands").alias("band"), "sketch", "node")
-    edges = (banded.repartitionByRange(tasks, "band", "sketch", "node").sortWithinPartitions("band", "sketch", "node")
+    edges = (banded.repartitionByRange(tasks, "band", "sketch", "node")
              .mapInArrow(_neighbours, "a long, b long"))
     clusters = connected_components(edges).withColumnRenamed("component", "cluster")
-    members = lines.join(clusters, "node").select("first.key", F.struct("first.line", "cluster", "node", "size").alias("line"))
+    members = in_blocks(stored(lines.join(clusters, "node").select("cluster", "node", "size", "first.key", "first.line")))
+    members = members.select("key", F.struct("line", "task", "pair", "node").alias("line"))
     wanted = stored(members.groupBy("key").agg(F.collect_list("line").alias("lines")))
     texts = join_checked(docs.select(row_key().alias("key"), "text"), wanted, ["key"], 200)
     texts = (texts.select(F.split("text", "\n").alias("all"), F.explode("lines").alias("l"))
-             .select("l.cluster", "l.node", "l.size", F.col("all")[F.col("l.line")].alias("text")))
+             .select("l.task", "l.pair", "l.node", F.col("all")[F.col("l.line")].alias("text")))
     groups = connected_components(exact_links(texts, line_shingle_sets, percent))
     named = lines.select("node", "first").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     kept = named.groupBy("component").agg(F.min("first").alias("kept"))

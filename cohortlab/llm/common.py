@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ def stored(df: DataFrame) -> DataFrame:
     an executor is lost.
     """
     path = f"{shared_folder(df.sparkSession)}/stages/{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -47,6 +48,25 @@ def text_bytes(text: str = "text") -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
 
+def text_slices(batch: pa.RecordBatch, column: int, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices of about `size` bytes of text, so that arrays made from them stay small."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64)
+    part = np.cumsum(lengths) // size
+    cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]])) if len(part) else [0]
+    for low, high in zip(cuts[:-1], cuts[1:]):
+        yield batch.slice(low, high - low)
+
+
+def text_chunks(texts: Sequence[str | None], size: int = 2_000_000) -> Iterator[tuple[int, list[str | None]]]:
+    """Lists of texts of about `size` characters, each with the number of texts before it."""
+    first, held = 0, 0
+    for i, text in enumerate(texts):
+        held += len(text or "")
+        if held >= size or i == len(texts) - 1:
+            yield first, texts[first:i + 1]
+            first, held = i + 1, 0
+
+
 def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text column in a row, and where each text starts and ends. Null counts as empty."""
     if isinstance(column, pa.ChunkedArray):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.characters import codes, gram_hashes
-from cohortlab.llm.common import python_ready
+from cohortlab.llm.common import python_ready, text_chunks
 
 GRAM = 12
 SEGMENT = 160
@@ -58,6 +58,10 @@ class BenchmarkIndex:
 
     def search(self, texts: list[str | None]) -> tuple[np.ndarray, ...]:
         """Text number, item, start and end in the text, and edits of every passage found."""
+        parts = [(first + found[0], *found[1:]) for first, some in text_chunks(texts) for found in [self._search(some)]]
+        return tuple(np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*parts)) if parts else (np.zeros(0, np.int64),) * 5
+
+    def _search(self, texts: list[str | None]) -> tuple[np.ndarray, ...]:
         chars, ends = codes(texts, digits=True)
         at = np.flatnonzero(chars)
         chars = chars[at]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.characters import codes, gram_hashes
-from cohortlab.llm.common import python_ready
+from cohortlab.llm.common import python_ready, text_chunks, text_slices
 
 SUBWORDS = 1 << 14
 SIZES = (3, 4)
@@ -46,6 +46,10 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Index of the language, or -1 for texts without a letter, and its calibrated probability."""
+        parts = [self._predict(some) for _, some in text_chunks(texts)]
+        return tuple(np.concatenate([np.zeros(0, kind), *x]) for kind, x in zip((int, float), zip(*parts))) if parts else (np.zeros(0, int), np.zeros(0))
+
+    def _predict(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         total, count = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         for grams, owner in subwords(texts):
             count += np.bincount(owner, minlength=len(texts))
@@ -69,7 +73,7 @@ def _features(rows: DataFrame) -> DataFrame:
     """Subword counts of every whole text: at most one entry per subword, however long the text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, 1)):
             texts = batch.column(1).to_pylist()
             found = [(g.astype(np.int64) + o.astype(np.int64) * SUBWORDS) for g, o in subwords(texts)]
             keys, counts = np.unique(np.concatenate(found), return_counts=True)

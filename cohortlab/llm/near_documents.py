@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.common import mix, python_ready, row_key, shingle_sets, stored
+from cohortlab.llm.common import mix, python_ready, row_key, shingle_sets, stored, text_slices
 from cohortlab.llm.links import Forest, connected_components, exact_links, in_blocks, join_checked
 
 TREES, DEPTH, SHARED = 16, 8, 3
@@ -56,8 +56,7 @@ def _sketched(docs: DataFrame, size: int) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
+            for part in text_slices(batch, 2):
                 sets, starts = shingle_sets(part.column(2), size)
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(sets ^ np.uint64(0x5DEECE66D)), dtype=np.uint64)])
                 node, n = mix(sums[starts[1:]] - sums[starts[:-1]]).view(np.int64), np.diff(starts)

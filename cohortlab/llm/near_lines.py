@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.common import byte_hashes, mix, python_ready, row_key, stored, utf8
+from cohortlab.llm.common import byte_hashes, mix, python_ready, row_key, stored, text_slices, utf8
 from cohortlab.llm.links import Forest, connected_components, exact_links, in_blocks, join_checked
 from cohortlab.llm.near_documents import looks_similar, two_bits
 
@@ -93,8 +93,7 @@ def _numbered(docs: DataFrame, sketches: bool) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for part in text_slices(batch, 2):
                 data, starts, stops, before = _lines(part.column(2))
                 text = np.repeat(np.arange(part.num_rows), np.diff(before))
                 number = np.arange(len(text)) - before[text]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.llm.common import python_ready, stored
+from cohortlab.llm.common import python_ready, stored, text_slices
 
 # How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -43,7 +44,7 @@ class WordTokens(dict):
         self.encoder = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.encoder.encode_ordinary(text), "<u4").tobytes()
+        return array("I", self.encoder.encode_ordinary(text)).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
@@ -66,24 +67,24 @@ def word_tokens(path: str) -> WordTokens:
 def tokenized(docs: DataFrame, vocabulary: str, end_token: int = 0) -> DataFrame:
     """Token ids of every whole text, closed by `end_token`, stored with their place in their partition.
 
-    Columns: doc_id, ids, part (the partition) and start (tokens before the
-    document in it). Null and empty texts have the end token only.
+    Columns: doc_id, ids, part (the partition), start and stop (tokens of the
+    partition before the document and up to its end). Null and empty texts have the end token only.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, start = word_tokens(vocabulary), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, 1)):
             ids = [np.append(words.encode(text or ""), np.uint32(end_token)) for text in batch.column(1).to_pylist()]
             ends = np.cumsum([0, *map(len, ids)])
             flat = np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.ListArray.from_arrays(ends.astype(np.int32), flat),
-                 pa.array(np.full(len(ids), part, np.int32)), pa.array(start + ends[:-1])],
-                names=["doc_id", "ids", "part", "start"])
+                 pa.array(np.full(len(ids), part, np.int32)), pa.array(start + ends[:-1]), pa.array(start + ends[1:])],
+                names=["doc_id", "ids", "part", "start", "stop"])
             start += int(ends[-1])
 
     python_ready(docs)
-    return stored(docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>, part int, start long"))
+    return stored(docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>, part int, start long, stop long"))
 
 
 def packed_pieces(docs: DataFrame, length: int = 1024, vocabulary: str | None = None, end_token: int = 0) -> DataFrame:
@@ -101,7 +102,7 @@ def packed_pieces(docs: DataFrame, length: int = 1024, vocabulary: str | None =
     """
     tokens = tokenized(docs, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), end_token)
     # one row per partition of the input: small however long the texts are
-    totals = tokens.groupBy("part").agg(F.max(F.col("start") + F.size("ids")).alias("tokens"))
+    totals = tokens.groupBy("part").agg(F.max("stop").alias("tokens"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select("part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before"))
     placed = tokens.join(F.broadcast(totals), "part").select("doc_id", "ids", (F.col("before") + F.col("start")).alias("at"))

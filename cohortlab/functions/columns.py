@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A number is an optional sign, digits and an optional decimal part with a point.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Accepted calendar date layouts of the coding and unit sheets, with the
 # regular expression that a text must match before it is parsed.
 DATE_LAYOUTS = (
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
-    (r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$", "yyyy/MM/dd"),
-    (r"^[0-9]{8}$", "yyyyMMdd"),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd"),
+    (r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z", "yyyy/MM/dd"),
+    (r"^[0-9]{8}\z", "yyyyMMdd"),
 )
 
 # Event codes that are excluded from the analyses; their cells become null.

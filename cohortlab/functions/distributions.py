@@ -1,112 +1,57 @@
 """Tail probabilities and quantiles of the normal, t and chi-square laws.
 
-These run on aggregated rows only (one row per test or per coefficient), so
-plain Python floats are enough.  The incomplete beta and gamma functions use
-the standard continued-fraction and series expansions (Numerical Recipes,
-Press et al.), accurate to about 1e-14.  ``*_col`` wrappers expose them to
-DataFrames as vectorised pandas UDFs.
+These run on aggregated rows only (one row per test or per coefficient). The
+chi-square tail of whole degrees of freedom is a finite sum; the t tail is an
+integral over the angle whose tangent is t / sqrt(df), where the density is a
+power of the cosine. ``*_col`` wrappers expose them to DataFrames as vectorised
+pandas UDFs.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPS = 1e-16
-_TINY = 1e-300
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(lbt) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(lbt) * _betacf(b, a, 1.0 - x) / b
-
-
-def gammainc_upper(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma function Q(a, x)."""
-    if x <= 0.0:
-        return 1.0
-    if x < a + 1.0:
-        term = total = 1.0 / a
-        ap = a
-        for _ in range(100000):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return 1.0 - total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 100000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = d if abs(d) > _TINY else _TINY
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+# Nodes and weights of a 40-point Gauss-Legendre rule on [0, 1].
+_NODES, _WEIGHTS = (x / 2 for x in np.polynomial.legendre.leggauss(40))
+_NODES = _NODES + 0.5
+_PANELS = 8
+# Tails stop where the density has fallen by this factor in logarithms.
+_NEGLIGIBLE = 45.0
 
 
 def norm_sf(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2.0))
 
 
-def norm_cdf(z: float) -> float:
-    return 0.5 * math.erfc(-z / math.sqrt(2.0))
+def _log_gamma_half_step(a: float) -> float:
+    """log(Gamma(a + 1/2) / Gamma(a)), by its asymptotic series where the two logarithms would cancel."""
+    if a < 1000:
+        return math.lgamma(a + 0.5) - math.lgamma(a)
+    return 0.5 * math.log(a) + math.log1p(-1 / (8 * a) + 1 / (128 * a * a))
 
 
 def t_two_sided_p(t: float, df: float) -> float:
-    """P(|T| >= |t|) for Student's t with `df` degrees of freedom."""
+    """P(|T| >= |t|) for Student's t with `df` degrees of freedom, at least one."""
     if t is None or df is None or math.isnan(t) or math.isnan(df) or df <= 0:
         return math.nan
     if math.isinf(t):
         return 0.0
     if math.isinf(df):
         return 2.0 * norm_sf(abs(t))
-    return min(1.0, betainc(df / 2.0, 0.5, df / (df + t * t)))
+    start, power = math.atan(abs(t) / math.sqrt(df)), df - 1.0
+    if start == 0.0:
+        return 1.0
+    least = math.cos(start) * math.exp(-_NEGLIGIBLE / power) if power > 0 else 0.0
+    width = math.acos(least) - start
+    angle = start + width * (np.arange(_PANELS)[:, None] + _NODES) / _PANELS
+    area = float((np.exp(power * np.log(np.cos(angle))) * _WEIGHTS).sum()) * width / _PANELS
+    return min(1.0, 2.0 / math.sqrt(math.pi) * math.exp(_log_gamma_half_step(df / 2.0)) * area)
 
 
 def t_cdf(t: float, df: float) -> float:
@@ -135,10 +80,17 @@ def t_quantile(p: float, df: float) -> float:
 
 
 def chi2_sf(x: float, df: float) -> float:
-    """Upper tail of the chi-square law."""
+    """Upper tail of the chi-square law for a whole number of degrees of freedom."""
     if x is None or df is None or math.isnan(x) or math.isnan(df) or df <= 0:
         return math.nan
-    return gammainc_upper(df / 2.0, x / 2.0)
+    if x <= 0:
+        return 1.0
+    y, terms = x / 2.0, int(df) // 2
+    # even: exp(-y) sum y^k / k!; odd: erfc(sqrt y) and the same sum over half-integers
+    first = 0.5 * (int(df) % 2)
+    k = first + np.arange(terms)
+    logs = -y + k * math.log(y) - math.lgamma(first + 1.0) - np.concatenate([[0.0], np.cumsum(np.log(k[1:]))])[:terms]
+    return min(1.0, float(np.exp(logs).sum()) + (math.erfc(math.sqrt(y)) if first else 0.0))
 
 
 def _vectorise(fn, *series: pd.Series) -> pd.Series:
@@ -176,8 +128,3 @@ def t_quantile_col(p: Column, df: Column) -> Column:
 
 def chi2_sf_col(x: Column, df: Column) -> Column:
     return _nan_to_null(_chi2_sf_udf(x.cast("double"), df.cast("double")))
-
-
-def norm_two_sided_p_col(z: Column) -> Column:
-    """Two-sided normal p-value, written with Spark's native erf-free form via the t law."""
-    return t_two_sided_p_col(z, F.lit(float("inf")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import code_text
 from cohortlab.operators.common import distinct_with_null, join_on_keys
-from cohortlab.operators.ranks import exact_quantiles
+from cohortlab.operators.ranks import exact_quantiles, value_positions
 from cohortlab.operators.summaries import categorical_summary, continuous_summary, summarise_values
 from cohortlab.plans.cohort import ABSOLUTE_REQUIRED, Cohort
 
@@ -69,6 +69,38 @@ def visit_missing_audit(spark: SparkSession, folder: str) -> DataFrame:
                         F.when(F.trim(raw) == "", F.lit(None).cast("string")).otherwise(raw).alias("raw_value")))
 
 
+# Columns whose missing values make up each audit of the visit series.
+AUDITS = {"rate": ("delta_hba", "post_a_percent", "pre_a_percent", "gap_days"), "components": ABSOLUTE_REQUIRED}
+
+
+def visit_row_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits with missing values, once per missing value, and the visits left without them.
+
+    A visit's position counts all visits by patient and visit number. Positions
+    come from counts per patient, so no task sees the whole series in order.
+    """
+    visits = Cohort.shared(spark, folder).visits
+    before = value_positions(visits, [], "patient_id").select(F.col("_v").alias("patient_id"), "_before")
+    placed = join_on_keys(visits, before, ["patient_id"])
+    placed = placed.withColumn("position", (F.col("_before") + F.col("visit_number")).cast("long"))
+    parts = []
+    for audit, columns in AUDITS.items():
+        missing = sum((F.col(c).isNull().cast("int") for c in columns), F.lit(0))
+        times = F.sequence(F.lit(1), F.greatest(missing, F.lit(1)))
+        parts.append(placed.withColumn("_times", F.explode(times)).select(
+            F.lit(audit).alias("audit"), F.when(missing > 0, "picked").otherwise("kept").alias("selection"),
+            "position", "workbook", "sheet_row", "patient_id", "date_of_rce"))
+    return parts[0].unionByName(parts[1])
+
+
+def subject_rate_range_iqr(spark: SparkSession, folder: str) -> DataFrame:
+    """Range and type-7 interquartile range of each patient's decay rates; null without a rate."""
+    visits = Cohort.shared(spark, folder).visits.select("patient_id", "delta_hba")
+    quartiles = exact_quantiles(visits, ["patient_id"], "delta_hba", {"p0": 0.0, "p25": 0.25, "p75": 0.75, "p100": 1.0})
+    spread = join_on_keys(visits.select("patient_id").distinct(), quartiles, ["patient_id"], how="left")
+    return spread.select("patient_id", (F.col("p100") - F.col("p0")).alias("range"), (F.col("p75") - F.col("p25")).alias("iqr"))
+
+
 def visit_code_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Coded events per (sheet, patient, date); lines without a code count as zero."""
     cohort = Cohort.shared(spark, folder)

@@ -102,8 +102,7 @@ def nomogram_heatmap(cohort: Cohort, rate: str) -> DataFrame:
     cells = (join_on_keys(visits, groups, ["patient_id"])
              .groupBy("tertile_group", "patient_id", "level").agg(F.count(F.lit(1)).cast("long").alias("n")))
     others = cells.where(F.col("level") != "Low").select("level").distinct()
-    index = (others.withColumn("_k", F.lit(1))
-             .groupBy("_k").agg(F.array_sort(F.collect_list("level")).alias("_levels")))
+    index = others.agg(F.array_sort(F.collect_list("level")).alias("_levels"))
     with_index = cells.crossJoin(F.broadcast(index))
     idx = F.when(F.col("level") == "Low", F.lit(1)).otherwise(F.array_position("_levels", F.col("level")) + 1)
     return with_index.select("tertile_group", "patient_id", "level", idx.cast("long").alias("level_index"), "n")
@@ -182,6 +181,43 @@ def tertile_extremes_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return group_profile(rows, ("age_years_2", "height_cm_5", "weight_kg_6", "median_delta_hba"), "rank_sum")
 
 
+EXTREMES_CATEGORIES = ("sex_3", "race_4", "scd_genotype_2cat", "rbc_antibodies", "abo_group_11", "spleen_history",
+                       "splenectomy")
+
+
+def tertile_extremes_left_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Subject traits of the lowest and highest decay-rate groups, with everyone else under a null group.
+
+    The tests compare the two extreme groups only. Every level has a row in
+    every group, with n = 0 where the group lacks it.
+    """
+    cohort = Cohort.shared(spark, folder)
+    numbers = ("age_years_2", "height_cm_5", "weight_kg_6")
+    extremes = rate_tertiles(cohort, "delta_hba").where(F.col("tertile_group").isin(TERTILE_LABELS[0], TERTILE_LABELS[2]))
+    subjects = cohort.subjects_with_categories.withColumnRenamed("patient_1", "patient_id")
+    rows = cut_lineage(join_on_keys(subjects, extremes.select("patient_id", "tertile_group"), ["patient_id"], how="left")
+                       .select("tertile_group", *numbers, *EXTREMES_CATEGORIES))
+    statistics = ("mean", "sd", "median", "p25", "p75")
+    cont = continuous_summary(rows, numbers, by=["tertile_group"]).select(
+        "variable", F.lit(None).cast("string").alias("level"), "tertile_group", "n",
+        F.lit(None).cast("double").alias("pct"), *statistics)
+    long = rows.select("tertile_group", *EXTREMES_CATEGORIES).unpivot(["tertile_group"], list(EXTREMES_CATEGORIES), "variable", "level")
+    counts = cut_lineage(long.groupBy("tertile_group", "variable", "level").agg(F.count(F.lit(1)).alias("n")))
+    totals = counts.groupBy("tertile_group", "variable").agg(F.coalesce(F.sum(F.when(F.col("level").isNotNull(), F.col("n"))), F.lit(0)).alias("_all"))
+    levels = counts.where(F.col("level").isNotNull()).select("variable", "level").distinct()
+    cells = join_on_keys(levels, totals, ["variable"])
+    cat = join_on_keys(cells, counts, ["tertile_group", "variable", "level"], how="left").select(
+        "variable", "level", "tertile_group", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+        F.when(F.col("_all") > 0, 100.0 * F.coalesce("n", F.lit(0)) / F.col("_all")).alias("pct"),
+        *[F.lit(None).cast("double").alias(c) for c in statistics])
+    compared = rows.where(F.col("tertile_group").isNotNull())
+    values = compared.select("tertile_group", *[F.col(v).cast("double").alias(v) for v in numbers]).unpivot(
+        ["tertile_group"], list(numbers), "variable", "value")
+    tests = rank_sum_test(values, "value", "tertile_group", TERTILE_LABELS[0], TERTILE_LABELS[2], by=["variable"])
+    p_values = tests.select("variable", "p_value").unionByName(categorical_p_values(compared, EXTREMES_CATEGORIES))
+    return join_on_keys(cont.unionByName(cat), p_values, ["variable"], how="left").select(*PROFILE_COLUMNS)
+
+
 def tertile_sex_fisher_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Two-sided Fisher exact test of tertile group against sex."""
     rows = tertile_subjects(Cohort.shared(spark, folder), "delta_hba")

@@ -57,9 +57,9 @@ def adjusted_rate_model(spark: SparkSession, folder: str, rate: str, name: str,
     """Fit the adjusted random-intercept model; write its frame and coefficients, warn on a singular fit."""
     cohort = Cohort.shared(spark, folder)
     spec = adjusted_spec(cohort, rate)
-    frame = write_table(spec.complete(), output_path(spark, f"{name}_frame", root))
+    frame = write_table(spec.complete(), output_path(spark, f"{name}_frame", folder, root))
     spec.frame = frame
-    fit = write_table(fit_random_intercept(spark, [spec]), output_path(spark, f"{name}_fit", root))
+    fit = write_table(fit_random_intercept(spark, [spec]), output_path(spark, f"{name}_fit", folder, root))
     singular = fit.where(F.col("singular")).limit(1).count() > 0
     if singular:
         warnings.warn(f"{name}: the fit has zero patient variance (singular fit)", stacklevel=2)

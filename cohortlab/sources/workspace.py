@@ -9,6 +9,7 @@ scratch folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session (set for local sessions only)."""
     sc = spark.sparkContext
-    folder = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not folder:
         if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
@@ -27,14 +28,22 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def output_path(spark: SparkSession, name: str, root: str | None = None) -> str:
-    return f"{(root or shared_folder(spark) + '/tables').rstrip('/')}/{name}"
+def output_path(spark: SparkSession, name: str, folder: str, root: str | None = None) -> str:
+    """Where the table `name` made from `folder` is written.
+
+    Under a `root` of the caller's, tables keep their plain names. In the shared
+    folder, each application and each input folder has a place of its own.
+    """
+    if root:
+        return f"{root.rstrip('/')}/{name}"
+    source = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_folder(spark)}/tables/{spark.sparkContext.applicationId}/{source}/{name}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet") -> DataFrame:
     """Write `df` to `path`, replacing any earlier output whole, and read it back."""
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", "true")
     if partition_by:

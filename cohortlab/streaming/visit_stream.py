@@ -19,7 +19,7 @@ all lines have arrived the result equals the batch visit series row for row.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,8 +79,12 @@ def read_visit_stream(spark: SparkSession, state: str) -> DataFrame:
 
 def visit_rates_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Run the stream over the exchange-sheet files of `folder` until all have arrived; return the series."""
-    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    state = output_path(spark, f"visit_rates_stream/{key}", root)
-    query = start_visit_stream(spark, folder, state, pattern="procedures*.parquet")
+    state = f"{output_path(spark, 'visit_rates_stream', folder, root)}/{uuid.uuid4().hex}"
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/procedures.parquet")
+    files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # a table is a folder of part files on a cluster, and may be a single file elsewhere
+    whole = files.getFileStatus(table).isDirectory()
+    source, pattern = (table.toString(), "*.parquet") if whole else (folder, "procedures*.parquet")
+    query = start_visit_stream(spark, source, state, pattern=pattern)
     query.awaitTermination()
     return read_visit_stream(spark, state)

@@ -97,15 +97,24 @@ def screen_frame(cohort: Cohort) -> DataFrame:
 
 
 def mixed_screen(cohort: Cohort, rate: str, share_terms: tuple[str, ...]) -> DataFrame:
-    frame = screen_frame(cohort)
+    """One model per covariate; a covariate without a complete row has one row with n = 0 and null numbers."""
+    frame, all_terms = screen_frame(cohort), (*share_terms, *SCREEN_COMMON_TERMS)
+    rated = F.col(rate).isNotNull() & F.col("patient_id").isNotNull()
+    complete = frame.agg(*[F.count_if(rated & F.col(t).isNotNull()).alias(t) for t in all_terms]).first()
     specs = []
-    for term in (*share_terms, *SCREEN_COMMON_TERMS):
+    for term in (t for t in all_terms if complete[t]):
         if term in SCREEN_BASELINES:
             specs.append(ModelSpec(term, frame, rate, "patient_id", [], {term: SCREEN_BASELINES[term]}))
         else:
             specs.append(ModelSpec(term, frame, rate, "patient_id", [term], {}))
-    fit = fit_random_intercept(cohort.spark, specs).where(F.col("term") != "(Intercept)")
-    order = F.array_position(F.array(*[F.lit(t) for t in (*share_terms, *SCREEN_COMMON_TERMS)]), F.col("model"))
+    columns = ("model", "term_index", "term", "level", "n", "estimate", "std_error", "df", "p_value")
+    empty = [(t, 1, t, None, 0, None, None, None, None) for t in all_terms if not complete[t]]
+    fit = cohort.spark.createDataFrame(empty, "model string, term_index long, term string, level string, n long,"
+                                              " estimate double, std_error double, df double, p_value double")
+    if specs:
+        fitted = fit_random_intercept(cohort.spark, specs).where(F.col("term") != "(Intercept)").select(*columns)
+        fit = fitted.unionByName(fit) if empty else fitted
+    order = F.array_position(F.array(*[F.lit(t) for t in all_terms]), F.col("model"))
     return (fit.withColumn("_o", order).orderBy("_o", "term_index")
                .select(F.col("term").alias("covariate"), "level", "n", "estimate", "std_error", "df", "p_value"))
 

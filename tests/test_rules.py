@@ -4,6 +4,7 @@ import math
 import os
 import shutil
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from cohortlab.functions.columns import parse_number, parse_ymd_date
 from cohortlab.functions.distributions import chi2_sf, t_two_sided_p
 from cohortlab.operators.hypothesis import cell_counts, fisher_exact, kruskal_wallis, rank_sum_p, rank_sum_test
-from cohortlab.plans import descriptive, groups, preparation
+from cohortlab.plans import descriptive, groups, models, preparation
+from cohortlab.plans.cohort import Cohort
 from cohortlab.sources.workspace import write_table
 from cohortlab.streaming.visit_stream import visit_rates_stream
 from tests.frames import data_dir
@@ -135,3 +137,12 @@ def test_extreme_groups_keep_everyone_else_under_a_null_group(spark):
     for level in ("Female", "Male"):
         assert sum(cells["sex_3", level, g]["n"] for g in ("Group 1", "Group 3", None)) == subjects.where(F.col("sex_3") == level).count()
     assert all(len({r["p_value"] for r in rows if r["variable"] == v}) == 1 for v, _ in levels)
+
+
+def test_the_screen_keeps_covariates_without_values(spark):
+    whole = Cohort(spark, data_dir("sf0.001"))
+    empty = {"received_a_c_trait_unit": "string", "gap_days": "double"}
+    frame = whole.model_frame.withColumns({c: F.lit(None).cast(kind) for c, kind in empty.items()})
+    rows = models.mixed_screen(SimpleNamespace(spark=spark, model_frame=frame), "delta_hba", ("pre_a_percent",)).collect()
+    assert all([tuple(r)[1:] for r in rows if r["covariate"] == c] == [(None, 0, None, None, None, None)] for c in empty)
+    assert [r["estimate"] is not None for r in rows if r["covariate"] == "pre_a_percent"] == [True]

@@ -9,8 +9,6 @@ that are not the first of their kind merge into intervals of words to remove.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame

@@ -49,6 +49,10 @@ PRE_SHARES = ("pre_rce_hb_a1_percent", "pre_rce_hb_a2_percent", "pre_rce_hb_c_pe
 POST_SHARES = ("post_rce_hb_a1_percent", "post_rce_hb_a2_percent", "post_rce_hb_c_percent")
 ABSOLUTE_REQUIRED = ("pre_rce_hb_g_d_l", *PRE_SHARES, "post_rce_hb_g_d_l", *POST_SHARES)
 
+# What the visit series and its reports need of an exchange-sheet line; comments and other free text stay behind.
+LINE_COLUMNS = ("workbook", "sheet_row", "patient_id", "date_of_rce", "dhtr_likelihood_nomogram_results",
+                "pre_rce_type_screen_new_rbc_alloantibodies", *PROCEDURE_LAB_TEXT)
+
 PERCENT_COLUMNS = (
     "workbook", "sheet_row", "patient_id", "date_of_rce", "visit_number", "rce_procedure", "gap_days",
     "pre_a_percent", "post_a_percent", "delta_hba", "goal_target_post_rce_hct_percent",
@@ -74,8 +78,8 @@ def decay_rate(after: Column, next_before: Column, next_gap: Column, period: int
 
 
 def exchange_lines(raw: DataFrame, excluded: tuple[int, ...] = EXCLUDED_PATIENTS) -> DataFrame:
-    """Exchange-sheet lines with a patient that is not excluded; lab text as numbers, raw text kept."""
-    kept = raw.where(F.col("patient_id").isNotNull() & ~F.col("patient_id").isin(list(excluded)))
+    """Exchange-sheet lines with a patient that is not excluded; lab text as numbers, raw text of the HbA parts kept."""
+    kept = raw.select(*LINE_COLUMNS).where(F.col("patient_id").isNotNull() & ~F.col("patient_id").isin(list(excluded)))
     parsed = {name: C.parse_number(name) for name in PROCEDURE_LAB_TEXT}
     kept_raw = {f"raw_{name}": F.col(name) for name in ABSOLUTE_REQUIRED}
     return (kept.withColumns(kept_raw).withColumns(parsed)
@@ -157,7 +161,7 @@ class Cohort:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Exchange-sheet lines of included patients; lab text as numbers, raw text kept."""
+        """Exchange-sheet lines of included patients; lab text as numbers."""
         return exchange_lines(self.read("procedures"), self.excluded)
 
     @cached_property
@@ -165,8 +169,8 @@ class Cohort:
         """Visit series: lines with both HbA shares, numbered per patient by (date, workbook, line).
 
         Nearly every report reads the series more than once (rates, ranks,
-        covariates), so it is checkpointed to the shared folder on first use
-        and every later plan starts from that copy.
+        covariates), so it is stored in the shared folder on first use and
+        every later plan reads the columns it needs from that copy.
         """
         return cut_lineage(visit_series(self.lines))
 

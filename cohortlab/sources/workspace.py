@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,12 +57,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint `df` to the shared folder and return the checkpointed frame.
+    """Store `df` as Parquet in the shared folder and return a frame that reads it.
 
     Reports that read one derived table many times (summaries, ranks and tests
     of the same per-patient rows) would otherwise re-plan and re-run the whole
-    visit derivation once per use; reading the checkpoint keeps each plan small
-    and lets a lost executor's work be re-read instead of recomputed.
+    visit derivation once per use.  Reading the stored table keeps each plan
+    small, fetches only the columns a report needs, and lets a lost executor's
+    work be re-read instead of recomputed.
     """
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{shared_folder(df.sparkSession)}/stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

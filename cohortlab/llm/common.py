@@ -48,7 +48,7 @@ def text_bytes(text: str = "text") -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
 
-def text_slices(batch: pa.RecordBatch, column: int, size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: int, size: int = 500_000) -> Iterator[pa.RecordBatch]:
     """The rows of a batch in slices of about `size` bytes of text, so that arrays made from them stay small."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64)
     part = np.cumsum(lengths) // size
@@ -57,7 +57,7 @@ def text_slices(batch: pa.RecordBatch, column: int, size: int = 2_000_000) -> It
         yield batch.slice(low, high - low)
 
 
-def text_chunks(texts: Sequence[str | None], size: int = 2_000_000) -> Iterator[tuple[int, list[str | None]]]:
+def text_chunks(texts: Sequence[str | None], size: int = 500_000) -> Iterator[tuple[int, list[str | None]]]:
     """Lists of texts of about `size` characters, each with the number of texts before it."""
     first, held = 0, 0
     for i, text in enumerate(texts):

@@ -15,6 +15,7 @@ from cohortlab.session import ship_package
 from cohortlab.sources.workspace import shared_folder
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -29,8 +30,14 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def python_ready(df: DataFrame) -> DataFrame:
-    """`df`, once the executors can import this package."""
+    """`df`, once the executors can import this package.
+
+    Unless the session says otherwise, it then hands texts to Python in batches
+    of 4 MB, since a batch of 10,000 rows may hold a whole partition of texts.
+    """
     ship_package(df.sparkSession)
+    if df.sparkSession.conf.get(BATCH_BYTES, None) is None:
+        df.sparkSession.conf.set(BATCH_BYTES, "4m")
     return df
 
 

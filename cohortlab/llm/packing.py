@@ -25,7 +25,7 @@ from cohortlab.llm.common import python_ready, stored, text_slices
 
 # How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 _INNER_SPACE = re.compile(r" (?=\s|$)")
 
 

@@ -21,9 +21,12 @@ from cohortlab.llm.near_documents import looks_similar, two_bits
 SHINGLE = 8
 BANDS, ROWS = 12, 4
 BINS = 64
+DEALS = 8
 NEIGHBOURS = 512
 ROWS_PER_TASK = 500_000
 _EMPTY = np.uint32(0xFFFFFFFF)
+_NEXT = np.uint64(0x9E3779B97F4A7C15)
+_ORDERS = mix(np.arange(1, BINS + 1, dtype=np.uint64))
 
 
 def _lines(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -74,15 +77,26 @@ def line_shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(hashes: np.ndarray, line: np.ndarray, lines: int) -> np.ndarray:
-    """The smallest hash of each line in every bin; an empty bin takes that of the next full one."""
-    out = np.full(lines * BINS, _EMPTY, np.uint32)
-    np.minimum.at(out, line * BINS + (hashes >> np.uint64(58)).astype(np.int64), (hashes & np.uint64(0xFFFFFFFE)).astype(np.uint32))
-    out = out.reshape(lines, BINS)
-    for step in (1, 2, 4, 8, 16, 32):
-        empty = out == _EMPTY
-        if not empty.any():
-            break
-        out = np.where(empty, np.roll(out, -step, 1), out)
+    """Minimum hashes of each line, one per bin, that agree between two lines as if drawn independently.
+
+    Shingles are dealt to the bins, and each bin keeps its smallest hash. Bins
+    left empty are dealt to again with other hashes; the few that short lines
+    still leave empty take the minimum over the whole line.
+    """
+    out = np.full((lines, BINS), _EMPTY, np.uint32)
+    for _ in range(DEALS):
+        place = line * BINS + ((hashes >> np.uint64(32)) * np.uint64(BINS) >> np.uint64(32)).astype(np.int64)
+        dealt = np.full(lines * BINS, _EMPTY, np.uint32)
+        np.minimum.at(dealt, place, (hashes & np.uint64(0xFFFFFFFE)).astype(np.uint32))
+        out = np.where(out == _EMPTY, dealt.reshape(out.shape), out)
+        again = (out == _EMPTY).any(1)[line]
+        hashes, line = mix(hashes[again] + _NEXT), line[again]
+        if not len(line):
+            return out
+    for k in range(BINS):
+        empty = (out[:, k] == _EMPTY)[line]
+        values = mix(hashes[empty] ^ _ORDERS[k]) & np.uint64(0xFFFFFFFE)
+        np.minimum.at(out[:, k], line[empty], values.astype(np.uint32))
     return out
 
 
@@ -110,7 +124,7 @@ def _numbered(docs: DataFrame, sketches: bool) -> DataFrame:
                 band = np.arange(BANDS, dtype=np.uint64)
                 key = np.zeros(keys.shape[:2], np.uint64) + band
                 for r in range(ROWS):
-                    key = mix(key * np.uint64(0x9E3779B97F4A7C15) + keys[:, :, r])
+                    key = mix(key * _NEXT + keys[:, :, r])
                 key = key.view(np.int64).ravel()
                 yield pa.RecordBatch.from_arrays(
                     [*columns, pa.array(stops - starts), pa.FixedSizeListArray.from_arrays(pa.array(key), BANDS).cast(pa.list_(pa.int64())), pa.array(sketch.view(np.int64))],

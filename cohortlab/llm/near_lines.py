@@ -14,15 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.llm.characters import gram_hashes
 from cohortlab.llm.common import byte_hashes, mix, python_ready, row_key, stored, text_slices, utf8
 from cohortlab.llm.links import Forest, connected_components, exact_links, in_blocks, join_checked
 from cohortlab.llm.near_documents import looks_similar, two_bits
 
-SHINGLE = 8
-BANDS, ROWS = 12, 4
-BINS = 64
+SHINGLE = 4
+BANDS, ROWS = 16, 5
+BINS = BANDS * ROWS
+SKETCHES = ("sketch_a", "sketch_b")
+# Lines in one cluster must look at least this similar; links need 0.8.
+LOOSE = 0.55
 DEALS = 8
-NEIGHBOURS = 512
+NEIGHBOURS = 4096
 ROWS_PER_TASK = 500_000
 _EMPTY = np.uint32(0xFFFFFFFF)
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
@@ -49,21 +53,27 @@ def _solid(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarra
     return before[stops] > before[starts]
 
 
-def _shingles(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every shingle of 8 characters in each line, with the line's number; a shorter line is one shingle.
+def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+    """A number for each character, made of its UTF-8 bytes, and the characters before each byte (None if they are one to one)."""
+    heads = (data & 0xC0) != 0x80
+    if heads.all():
+        return data, None
+    at = np.flatnonzero(heads)
+    words = np.ndarray((len(data),), "<u4", np.append(data, np.zeros(3, np.uint8)), strides=(1,))[at]
+    length = np.minimum(np.diff(at, append=len(data)), 4).astype(np.uint32)
+    return words & (np.uint32(0xFFFFFFFF) >> (np.uint32(32) - 8 * length)), np.concatenate([[0], np.cumsum(heads)])
 
-    Shingles start at characters and hold the eight bytes from there on, which
-    are eight characters in plain text and fewer in accented text.
-    """
-    if len(data) < SHINGLE:
-        return byte_hashes(data, starts, stops), np.arange(len(starts))
-    grams = np.ndarray((len(data) - SHINGLE + 1,), "<u8", np.ascontiguousarray(data), strides=(1,))
-    line = np.repeat(np.arange(len(starts)), stops - starts)
-    at = np.arange(len(line)) + np.repeat(starts - np.cumsum(stops - starts) + (stops - starts), stops - starts)
-    whole = (at + SHINGLE <= stops[line]) & ((data[at] & 0xC0) != 0x80)
-    short = np.flatnonzero(stops - starts < SHINGLE)
-    hashes = np.concatenate([mix(grams[at[whole]]), byte_hashes(data, starts[short], stops[short])])
-    return hashes, np.concatenate([line[whole], short])
+
+def _shingles(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every shingle of 4 characters in each line, with the line's number; a shorter line is one shingle."""
+    chars, before = _characters(data)
+    first, last = (starts, stops) if before is None else (before[starts], before[stops])
+    n = np.maximum(last - first - SHINGLE + 1, 0)
+    line = np.repeat(np.arange(len(starts)), n)
+    at = np.arange(len(line)) + np.repeat(first - np.cumsum(n) + n, n)
+    short = np.flatnonzero(n == 0)
+    hashes = np.concatenate([gram_hashes(chars, SHINGLE)[at], byte_hashes(data, starts[short], stops[short])])
+    return hashes, np.concatenate([line, short])
 
 
 def line_shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +113,7 @@ def _signatures(hashes: np.ndarray, line: np.ndarray, lines: int) -> np.ndarray:
 def _numbered(docs: DataFrame, sketches: bool) -> DataFrame:
     """One row per line that is not blank: its hash, document and number in it, and on demand size, band keys and sketch."""
 
-    names = ["node", "doc_id", "key", "line", "size", "bands", "sketch"]
+    names = ["node", "doc_id", "key", "line", "size", "bands", *SKETCHES]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,19 +129,21 @@ def _numbered(docs: DataFrame, sketches: bool) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(columns, names=names[:4])
                     continue
                 signature = _signatures(*_shingles(data, starts, stops), len(starts))
-                sketch = two_bits(signature[:, :32] >> np.uint32(5)).ravel()
+                sketch = two_bits(signature[:, :32 * len(SKETCHES)] >> np.uint32(5)).view(np.int64)
                 keys = signature[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS).astype(np.uint64)
                 band = np.arange(BANDS, dtype=np.uint64)
                 key = np.zeros(keys.shape[:2], np.uint64) + band
                 for r in range(ROWS):
                     key = mix(key * _NEXT + keys[:, :, r])
-                key = key.view(np.int64).ravel()
+                # half of the hash takes half of the disk; sketches part the few lines that then meet by chance
+                key = (key >> np.uint64(32)).astype(np.uint32).view(np.int32).ravel()
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(stops - starts), pa.FixedSizeListArray.from_arrays(pa.array(key), BANDS).cast(pa.list_(pa.int64())), pa.array(sketch.view(np.int64))],
+                    [*columns, pa.array(stops - starts), pa.FixedSizeListArray.from_arrays(pa.array(key), BANDS).cast(pa.list_(pa.int32())),
+                     *[pa.array(x) for x in sketch.T]],
                     names=names)
 
     rows = python_ready(docs).select("doc_id", row_key().alias("key"), "text")
-    more = ", size long, bands array<long>, sketch long" if sketches else ""
+    more = ", size long, bands array<int>" + "".join(f", {c} long" for c in SKETCHES) if sketches else ""
     return rows.mapInArrow(describe, "node long, doc_id long, key long, line int" + more)
 
 
@@ -141,19 +153,20 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not batches:
         return
     table = pa.Table.from_batches(batches)
-    band, node, sketch = (table[c].to_numpy() for c in ("band", "node", "sketch"))
+    band, node = table["band"].to_numpy(), table["node"].to_numpy()
+    sketch = np.stack([table[c].to_numpy() for c in SKETCHES], axis=1).view(np.uint64)
     order = np.argsort(band)
     again = np.concatenate([[False], band[order][1:] == band[order][:-1], [False]])
     order = order[again[1:] | again[:-1]]  # only keys of several lines
-    order = order[np.lexsort((node[order], sketch[order], band[order]))]
+    order = order[np.lexsort((node[order], *sketch[order].view(np.int64).T[::-1], band[order]))]
     band, node, sketch = band[order], node[order], sketch[order]
-    sketch, forest, left = sketch.view(np.uint64)[:, None], Forest(len(band)), np.arange(len(band))
+    forest, left = Forest(len(band)), np.arange(len(band))
     for step in range(1, NEIGHBOURS + 1):
         left = left[left + step < len(band)]
         left = left[band[left] == band[left + step]]
         if not len(left):
             break
-        close = left[looks_similar(sketch[left], sketch[left + step], 0.5)]
+        close = left[looks_similar(sketch[left], sketch[left + step], LOOSE)]
         forest.link(close, close + step)
     yield from forest.edges(node).to_batches()
 
@@ -162,7 +175,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Lines to remove so that one line stays of each component of similar lines.
 
     Two lines are linked if 100 * intersection >= `percent` * union of their sets
-    of character shingles. The first line of a component stays: the one of the
+    of shingles of 4 characters. The first line of a component stays: the one of the
     smallest doc_id, and of the smallest number there. Returns one row per
     document with a line that is not blank: doc_id, key (a hash of id and
     text), n_lines (such lines) and removed (array of line numbers from 0, in order).
@@ -172,10 +185,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     first = F.struct("doc_id", "key", "line")
     lines = stored(_numbered(docs, sketches=True).groupBy("node").agg(
-        F.min(first).alias("first"), *[F.first(c).alias(c) for c in ("size", "bands", "sketch")]))
+        F.min(first).alias("first"), *[F.first(c).alias(c) for c in ("size", "bands", *SKETCHES)]))
     tasks = max(1, lines.count() * BANDS // ROWS_PER_TASK)
-    banded = lines.select(F.explode("bands").alias("band"), "sketch", "node")
-    edges = (banded.repartitionByRange(tasks, "band", "sketch", "node")
+    banded = lines.select(F.explode("bands").alias("band"), *SKETCHES, "node")
+    banded = banded.withColumn("band", F.shiftleft(F.col("band").cast("long"), 32))  # zeros in front compress with the row's head
+    edges = (banded.repartitionByRange(tasks, "band", *SKETCHES, "node")
              .mapInArrow(_neighbours, "a long, b long"))
     clusters = connected_components(edges).withColumnRenamed("component", "cluster")
     members = in_blocks(stored(lines.join(clusters, "node").select("cluster", "node", "size", "first.key", "first.line")))

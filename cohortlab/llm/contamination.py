@@ -1,7 +1,7 @@
 """Passages of benchmark items in a corpus, also with a few edits.
 
-An item is searched for in segments of up to 160 letters and digits. With at
-most e edits, a segment of m characters still shares m + 1 - q (e + 1) q-grams
+An item is searched for in overlapping segments of 60 letters and digits, one
+every 30, so that any 89 in a row hold a whole segment. With at most e edits, a segment of m characters still shares m + 1 - q (e + 1) q-grams
 with the text, all on e + 1 neighbouring diagonals. Regions that reach this
 count in one of two overlapping series of diagonal bands are verified by a
 banded alignment.
@@ -20,10 +20,10 @@ from cohortlab.llm.characters import codes, gram_hashes
 from cohortlab.llm.common import python_ready, text_chunks
 
 GRAM = 12
-SEGMENT = 160
+SEGMENT, STEP = 60, 30
 EDIT_SHARE = 0.05
 # Benchmarks above this size are searched for in several passes over the corpus.
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 8_000_000
 _FILTER_BITS = 22
 
 
@@ -35,11 +35,11 @@ class BenchmarkIndex:
         for item, text in items:
             chars, _ = codes([text], digits=True)
             chars = chars[chars > 0]
-            n = max(1, -(-len(chars) // SEGMENT))
-            for part in np.array_split(chars, n):
-                if len(part) >= GRAM:
+            last = max(0, len(chars) - SEGMENT)
+            for start in [*range(0, last, STEP), last]:
+                if len(chars) >= GRAM:
                     self.items.append(item)
-                    parts.append(part)
+                    parts.append(chars[start:start + SEGMENT])
         self.lengths = np.array(list(map(len, parts)), np.int64)
         # the edits that leave at least one shared q-gram
         self.edits = np.minimum((self.lengths * EDIT_SHARE).astype(np.int64), self.lengths // GRAM - 1)
@@ -129,6 +129,23 @@ class BenchmarkIndex:
         return cost[rows, best], start, end
 
 
+def longest_passages(text: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray, edits: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join overlapping segments of an item in a text, and keep the longest passage of each item and text."""
+    if not len(text):
+        return text, item, start, end, edits
+    order = np.lexsort((start, item, text))
+    text, item, start, end, edits = (x[order] for x in (text, item, start, end, edits))
+    other = np.append(True, (np.diff(text) != 0) | (np.diff(item) != 0))
+    shift = np.cumsum(other) * (end.max() + 1)
+    reach = np.maximum.accumulate(end + shift)
+    first = np.flatnonzero(np.append(True, (start + shift)[1:] > reach[:-1]) | other)
+    text, item, start = text[first], item[first], start[first]
+    end, edits = np.maximum.reduceat(end, first), np.maximum.reduceat(edits, first)
+    order = np.lexsort((start, start - end, item, text))
+    keep = order[np.append(True, (np.diff(text[order]) != 0) | (np.diff(item[order]) != 0))]
+    return text[keep], item[keep], start[keep], end[keep], edits[keep]
+
+
 def benchmark_indexes(benchmark: DataFrame) -> list[BenchmarkIndex]:
     """Indexes of all benchmark items, each of a bounded size."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
@@ -142,9 +159,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where benchmark items occur in the whole texts of `docs`, with up to 5 % edits.
 
     One row per document row and item found: doc_id, item_id, start and end (in
-    characters of the text, end exclusive) of the best matching segment, and
-    its edits. Case and everything but letters and digits are ignored. Items or
-    their rests of fewer than 12 letters and digits are never reported; null
+    characters of the text, end exclusive) of its longest passage, and the most
+    edits in a segment of that. Parts of an item count from 89 letters and
+    digits on, and shorter ones if they hold a whole segment. Case and everything but letters and digits are ignored. Items
+    of fewer than 12 letters and digits are never reported; null
     and empty texts contain nothing. Repeated rows are reported one by one.
     """
     schema = "doc_id long, item_id long, start long, `end` long, edits long"
@@ -154,13 +172,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                text, item, start, end, edits = shared.value.search(batch.column(1).to_pylist())
-                order = np.lexsort((start, edits, item, text))
-                first = np.ones(len(order), bool)
-                first[1:] = (np.diff(text[order]) != 0) | (np.diff(item[order]) != 0)
-                keep = order[first]
+                text, item, start, end, edits = longest_passages(*shared.value.search(batch.column(1).to_pylist()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(text[keep], pa.int64())), *[pa.array(x[keep], pa.int64()) for x in (item, start, end, edits)]],
+                    [batch.column(0).take(pa.array(text, pa.int64())), *[pa.array(x, pa.int64()) for x in (item, start, end, edits)]],
                     names=["doc_id", "item_id", "start", "end", "edits"])
 
         part = python_ready(docs).select("doc_id", "text").mapInArrow(search, schema)

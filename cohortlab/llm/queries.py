@@ -12,7 +12,9 @@ from pyspark.sql.types import LongType
 from cohortlab.llm.common import text_bytes
 from cohortlab.llm.contamination import benchmark_passages
 from cohortlab.llm.credentials import PATTERNS, credential_spans
+from cohortlab.llm.fill_middle import fill_in_middle, original_text
 from cohortlab.llm.language import fit_language_model, predicted_languages
+from cohortlab.llm.line_rules import without_bad_lines
 from cohortlab.llm.near_documents import near_document_groups
 from cohortlab.llm.near_lines import repeated_lines
 from cohortlab.llm.neighbours import top_products
@@ -20,6 +22,7 @@ from cohortlab.llm.packing import packed_pieces
 from cohortlab.llm.repeats import without_repeats
 from cohortlab.llm.shards import mixed_shards
 from cohortlab.llm.token_counts import token_counts
+from cohortlab.llm.whitening import fit_whitening, whitened
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,3 +101,31 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document under a unigram vocabulary."""
     return token_counts(documents(spark, folder))
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts over every document and whether it is worth keeping after its bad lines are gone."""
+    cleaned = without_bad_lines(documents(spark, folder))
+    return cleaned.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+                          F.size("removed").cast("long").alias("n_removed_lines"), "lost")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the first 32 principal components, one row per component, scaled to variance 1."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    model = fit_whitening(vectors, components=32)
+    if model is None or not model.explained:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double,"
+                                         " identity_error double")
+    rows = whitened(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*map(F.lit, model.explained))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"),
+                       F.col("deviation").cast("long").alias("deviation"), "whitened", explained[F.col("place")].alias("explained"),
+                       F.lit(model.identity_error).alias("identity_error"))
+
+
+def middle_filling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with checksums of the example and of the text rebuilt from it."""
+    examples = fill_in_middle(documents(spark, folder))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))

@@ -18,14 +18,14 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write `df` as Parquet under the shared checkpoint folder and read it back.
+def stored(df: DataFrame, **options: int) -> DataFrame:
+    """Write `df` as Parquet under the shared checkpoint folder, with these options of the writer, and read it back.
 
     Later steps then read the table instead of repeating the work, also after
     an executor is lost.
     """
     path = f"{shared_folder(df.sparkSession)}/stages/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

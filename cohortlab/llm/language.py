@@ -3,6 +3,10 @@
 A text is the average of the embeddings of its character 3- and 4-grams; a
 linear softmax on that average gives the language. Embedding and softmax are
 linear, so prediction needs one table of scores per subword and language.
+
+The softmax always prefers some language, also for texts in none that it knows.
+A prediction therefore counts only if the text's subwords are common in the
+predicted language, and if its probability is not unusually low.
 """
 
 from __future__ import annotations
@@ -36,32 +40,43 @@ def subwords(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]
 
 @dataclass
 class LanguageModel:
-    """Scores of each subword for each language, with what calibration has set."""
+    """Scores of each subword for each language, with what calibration has set.
+
+    `common` holds the logarithm of how much more frequent a subword is in a
+    language than among all possible ones; its mean over a text says how well
+    the text fits the language.
+    """
 
     languages: list[str]
     scores: np.ndarray
     bias: np.ndarray
     temperature: float
     threshold: float
+    common: np.ndarray
+    least_common: float = -np.inf
 
-    def predict(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Index of the language, or -1 for texts without a letter, and its calibrated probability."""
-        parts = [self._predict(some) for _, some in text_chunks(texts)]
-        return tuple(np.concatenate([np.zeros(0, kind), *x]) for kind, x in zip((int, float), zip(*parts))) if parts else (np.zeros(0, int), np.zeros(0))
+    def predict(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Index of the language, or -1 for texts without a letter, its calibrated probability, and whether it is accepted."""
+        parts = [self._predict(some) for _, some in text_chunks(texts)] or [self._predict([])]
+        return tuple(map(np.concatenate, zip(*parts)))
 
-    def _predict(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def _predict(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         total, count = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        common = np.zeros_like(total)
         for grams, owner in subwords(texts):
             count += np.bincount(owner, minlength=len(texts))
             for j in range(len(self.languages)):
                 total[:, j] += np.bincount(owner, self.scores[grams, j], len(texts))
+                common[:, j] += np.bincount(owner, self.common[grams, j], len(texts))
         chars, ends = codes(texts, digits=False)
         before = np.concatenate([[0], np.cumsum(chars > 0)])
         lettered = before[ends[1:]] > before[ends[:-1]]
         chance = softmax((total / np.maximum(count, 1)[:, None] + self.bias) / self.temperature)
         best = chance.argmax(1) if self.languages else np.zeros(len(texts), int)
         known = lettered & bool(self.languages)
-        return np.where(known, best, -1), np.where(known, chance.max(1, initial=0), 0.0)
+        score = np.where(known, chance.max(1, initial=0), 0.0)
+        fit = common[np.arange(len(texts)), best] / np.maximum(count, 1) if self.languages else score
+        return np.where(known, best, -1), score, known & (score >= self.threshold) & (fit >= self.least_common)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -90,16 +105,19 @@ def fit_language_model(labelled: DataFrame, per_language: int = 1000, dimensions
     """Fit the model on about `per_language` rows of each `lang`, picked by a hash of their id.
 
     Four fifths of the sample train the embeddings by stochastic gradient
-    descent. The rest sets the temperature of the probabilities and the
-    threshold below which a prediction is rejected: the smallest probability
-    of a right answer there, at most 1/2. Rows without text or language are
-    left out; without any row left, the model knows no language.
+    descent. The rest sets the temperature of the probabilities and, from its
+    right answers, two limits of rejection: their smallest probability, at most
+    1/2 as the smallest of a few is too large, and the middle between the texts'
+    mean fit with their own language and that with the best of all others. With
+    a single language, it is five standard deviations under the mean fit. Rows
+    without text or language are left out; without any row left, the model
+    knows no language.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], np.zeros((SUBWORDS, 0)), np.zeros(0), 1.0, 0.5)
+        return LanguageModel([], np.zeros((SUBWORDS, 0)), np.zeros(0), 1.0, 0.5, np.zeros((SUBWORDS, 0)))
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, per_language / sizes[lang]))])
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000)) / 1e6
     table = _features(python_ready(rows).where(draw < share[F.col("lang")])).toArrow()
@@ -131,22 +149,32 @@ def fit_language_model(labelled: DataFrame, per_language: int = 1000, dimensions
             out -= step * hidden.T @ error
             bias -= 0.1 * step * error.sum(0)
             embed -= step * SUBWORDS**0.5 * back
-    model = LanguageModel(languages, embed @ out, bias, 1.0, 0.5)
+    shares = np.full((SUBWORDS, len(languages)), 1e-3 / SUBWORDS)
+    for i in range(0, len(train), 256):
+        some = train[i:i + 256]
+        shares += dense(some).T @ np.eye(len(languages))[y[some]] / np.maximum(np.bincount(y[train], minlength=len(languages)), 1)
+    model = LanguageModel(languages, embed @ out, bias, 1.0, 0.5, np.log(shares * SUBWORDS))
     if len(held):
         logits = np.concatenate([dense(held[i:i + 256]) @ model.scores + bias for i in range(0, len(held), 256)])
         loss = {t: -np.log(softmax(logits / t)[np.arange(len(held)), y[held]] + 1e-12).mean() for t in np.geomspace(0.1, 10, 41)}
         model.temperature = float(min(loss, key=loss.get))
         chance = softmax(logits / model.temperature)
         right = chance.argmax(1) == y[held]
-        model.threshold = float(min(0.5, chance.max(1)[right].min(initial=0.5)))
+        if right.any():
+            model.threshold = float(min(0.5, chance.max(1)[right].min()))
+            fit = np.concatenate([dense(held[i:i + 256]) @ model.common for i in range(0, len(held), 256)])[right]
+            theirs = np.eye(len(languages), dtype=bool)[y[held][right]]
+            others = np.where(theirs, -np.inf, fit).max(1)
+            own = fit[theirs]
+            model.least_common = float((own.mean() + others.mean()) / 2 if len(languages) > 1 else own.mean() - 5 * own.std())
     return model
 
 
 def predicted_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Language of every whole text: doc_id, lang_pred, score and accepted.
 
-    `score` is the calibrated probability of `lang_pred`; `accepted` is false
-    below the model's threshold. A text that is null or has no letter is
+    `score` is the calibrated probability of `lang_pred`; `accepted` is false if
+    the text seems to be in no language that the model knows. A text that is null or has no letter is
     ``und`` with score 0 and not accepted. Each row stands for itself; an empty
     table gives no rows.
     """
@@ -154,9 +182,9 @@ def predicted_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best, score = model.predict(batch.column(1).to_pylist())
+            best, score, accepted = model.predict(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names[best], pa.string()), pa.array(score), pa.array((best >= 0) & (score >= model.threshold))],
+                [batch.column(0), pa.array(names[best], pa.string()), pa.array(score), pa.array(accepted)],
                 names=["doc_id", "lang_pred", "score", "accepted"])
 
     return python_ready(docs).select("doc_id", "text").mapInArrow(
@@ -164,13 +192,16 @@ def predicted_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of `docs` whose text the model accepts, with all their columns."""
+    """The rows of `docs` whose text the model accepts, with all their columns.
+
+    Null texts and texts without a letter are dropped, repeated rows stay
+    repeated, and an empty table stays empty.
+    """
 
     @F.pandas_udf("boolean")
     def accepted(text):
         import pandas as pd
 
-        best, score = model.predict(text.tolist())
-        return pd.Series((best >= 0) & (score >= model.threshold))
+        return pd.Series(model.predict(text.tolist())[2])
 
     return python_ready(docs).where(accepted("text"))

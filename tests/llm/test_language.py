@@ -1,5 +1,6 @@
 """Language identification, by held-out accuracy."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.llm.language import fit_language_model, in_known_language, predicted_languages
@@ -16,6 +17,17 @@ def test_held_out_accuracy(spark):
     assert sum(r["accepted"] for r in rows) >= 0.98 * len(rows)
 
 
+@pytest.mark.parametrize("unknown", ["en", "de", "es", "fr"])
+def test_texts_in_a_language_left_out_are_rejected(spark, unknown):
+    docs = table(spark, "documents", "sf0.01")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_language_model(docs.where(~held_out & (F.col("lang") != unknown)))
+    rows = predicted_languages(docs, model).join(docs.select("doc_id", "lang", held_out.alias("held_out")), "doc_id").collect()
+    strange = [r["accepted"] for r in rows if r["lang"] == unknown]
+    known = [r["accepted"] for r in rows if r["held_out"] and r["lang"] != unknown]
+    assert sum(strange) <= 0.1 * len(strange) and sum(known) >= 0.95 * len(known)
+
+
 def test_odd_texts_and_columns(spark):
     docs = documents(spark)
     model = fit_language_model(table(spark, "documents"))

@@ -7,11 +7,15 @@ matrix is
     Z' V^-1 Z = (W + sum_k k / (1 + k lambda) B_k) / sigma2,
 
 where W is the pooled within-subject scatter and B_k sums the outer products
-of the subject means over subjects with k rows.  Spark computes, in one pass
-with partial aggregation (so a very large subject does not concentrate in a
-task), per-subject sums and cross-products, and then rolls them up by subject
-size; there are at most sqrt(2N) distinct sizes.  Only those moment rows
-reach the solve, which runs per model in ``applyInPandas``:
+of the subject means over subjects with k rows.
+
+All models on one frame share one scan of it, however many there are. Each row
+gives every model for which it is complete a few sparse cells: the intercept, its
+numbers, the level it has of each text covariate, and the outcome. Tasks sum the
+products of cells per model, and the cells per model and subject, before anything
+is shuffled, so a very large subject does not concentrate in a task. Subjects are
+then rolled up by size; there are at most sqrt(2N) distinct sizes. Only those
+sums reach the solve, which runs per model in ``applyInPandas``:
 
 * the profiled REML criterion (N - p) log RSS + sum m_k log(1 + k lambda) +
   log det X'V^-1X is minimised over lambda >= 0 (lambda = 0 is tried
@@ -22,7 +26,7 @@ reach the solve, which runs per model in ``applyInPandas``:
   inverse Hessian of the REML deviance (Kuznetsova et al., 2017);
 * aliased (collinear) terms are reported with null numbers.
 
-Columns are centred and scaled before the moments are formed and the results
+Numbers are centred and scaled before the moments are formed and the results
 are transformed back.  Text covariates become indicators of every level but
 the baseline, in binary string order.
 """
@@ -30,18 +34,24 @@ the baseline, in binary string order.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from cohortlab.functions.distributions import t_quantile, t_two_sided_p
 from cohortlab.session import ship_package
+from cohortlab.sources.workspace import cut_lineage
 
-MAX_LEVELS = 200
+# The solve holds dense matrices with one row per number and level.
+MAX_COLUMNS = 2500
 INTERCEPT = "(Intercept)"
 
 RESULT_SCHEMA = T.StructType([
@@ -82,26 +92,12 @@ class ModelSpec:
         return self.frame.select(*self.columns).dropna(subset=self.columns)
 
 
-def discover_levels(specs: list[ModelSpec]) -> dict[tuple[str, str], list[tuple[str, int]]]:
-    """Levels (with row counts) of every text covariate after each model's complete cases."""
-    parts = []
-    for spec in specs:
-        rows = spec.complete()
-        for cov in spec.categorical:
-            parts.append(rows.groupBy(F.col(cov).cast("string").alias("level"))
-                             .agg(F.count(F.lit(1)).alias("n"))
-                             .select(F.lit(spec.name).alias("model"), F.lit(cov).alias("covariate"), "level", "n"))
-    if not parts:
-        return {}
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    found: dict[tuple[str, str], list[tuple[str, int]]] = {}
-    for r in union.collect():
-        found.setdefault((r["model"], r["covariate"]), []).append((r["level"], int(r["n"])))
-    for key, levels in found.items():
-        if len(levels) > MAX_LEVELS:
-            raise ValueError(f"{key[1]} has more than {MAX_LEVELS} levels")
+def discover_levels(spec: ModelSpec) -> dict[str, list[tuple[str, int]]]:
+    """Levels (with row counts) of every text covariate after dropping the model's incomplete rows."""
+    cells = F.array(*[F.struct(F.lit(c).alias("covariate"), F.col(c).cast("string").alias("level")) for c in spec.categorical])
+    found: dict[str, list[tuple[str, int]]] = {}
+    for r in spec.complete().select(F.inline(cells)).groupBy("covariate", "level").count().collect():
+        found.setdefault(r["covariate"], []).append((r["level"], r["count"]))
     return found
 
 
@@ -114,86 +110,106 @@ def _ordered_levels(levels: list[tuple[str, int]], baseline: str | None, covaria
     return [baseline, *[lv for lv in names if lv != baseline]]
 
 
-def _design(spec: ModelSpec, levels: dict) -> tuple[DataFrame, list[tuple[str, str | None, str]], dict]:
-    """Complete rows with design columns d1..dq and y; terms as (term, level, column) and level info."""
-    rows = spec.complete()
-    cols, terms, info = [], [], {}
-    for name in spec.terms:
-        if name not in spec.categorical:
-            c = f"_d{len(cols)}"
-            cols.append(F.col(name).cast("double").alias(c))
-            terms.append((name, None, c))
-            continue
-        base = spec.categorical[name]
-        ordered = _ordered_levels(levels[(spec.name, name)], base, name)
-        counts = dict(levels[(spec.name, name)])
-        info[name] = (ordered, counts)
-        for lv in ordered[1:]:
-            c = f"_d{len(cols)}"
-            cols.append(F.when(F.col(name).cast("string") == lv, F.lit(1.0)).otherwise(F.lit(0.0)).alias(c))
-            terms.append((name, lv, c))
-    design = rows.select(F.col(spec.subject).alias("_sub"), *cols, F.col(spec.y).cast("double").alias("_y"))
-    return design, terms, info
-
-
-def _moments(spec_name: str, design: DataFrame, dcols: list[str]) -> DataFrame:
-    """Moment rows of one model by subject size: model, k, m, ss (sum S S'), cp (sum z z'), center, scale."""
-    zcols = [*dcols, "_y"]
-    stats = design.agg(*[F.avg(c).alias(f"_m_{c}") for c in zcols],
-                       *[F.stddev_pop(c).alias(f"_s_{c}") for c in zcols])
-    scaled = design.crossJoin(F.broadcast(stats))
-    z = [F.lit(1.0)]
-    for c in zcols:
-        sd = F.col(f"_s_{c}")
-        safe = F.when(sd > 0, sd).otherwise(F.lit(1.0))
-        z.append((F.col(c) - F.col(f"_m_{c}")) / safe)
-    names = [f"_z{i}" for i in range(len(z))]
-    scaled = scaled.select("_sub", *[e.alias(n) for e, n in zip(z, names)],
-                           F.array(*[F.col(f"_m_{c}") for c in zcols]).alias("_center"),
-                           F.array(*[F.when(F.col(f"_s_{c}") > 0, F.col(f"_s_{c}")).otherwise(F.lit(1.0))
-                                     for c in zcols]).alias("_scale"))
-    d = len(names)
-    pairs = [(i, j) for i in range(d) for j in range(i, d)]
-    per_subject = scaled.groupBy("_sub").agg(
-        F.count(F.lit(1)).alias("_k"),
-        *[F.sum(names[i]).alias(f"_S{i}") for i in range(d)],
-        *[F.sum(F.col(names[i]) * F.col(names[j])).alias(f"_P{i}_{j}") for i, j in pairs],
-        F.first("_center").alias("_center"), F.first("_scale").alias("_scale"))
-    by_size = per_subject.groupBy("_k").agg(
-        F.count(F.lit(1)).alias("m"),
-        F.array(*[F.sum(F.col(f"_S{i}") * F.col(f"_S{j}")) for i, j in pairs]).alias("ss"),
-        F.array(*[F.sum(f"_P{i}_{j}") for i, j in pairs]).alias("cp"),
-        F.first("_center").alias("center"), F.first("_scale").alias("scale"))
-    return by_size.select(F.lit(spec_name).alias("model"), F.col("_k").cast("long").alias("k"),
-                          F.col("m").cast("long"), "ss", "cp", "center", "scale")
-
-
-def _unpack(flat, d: int) -> np.ndarray:
-    out = np.zeros((d, d))
-    idx = 0
-    for i in range(d):
-        for j in range(i, d):
-            out[i, j] = out[j, i] = flat[idx]
-            idx += 1
-    return out
+def number_scales(frame: DataFrame, columns: set[str]) -> dict[str, tuple[float, float]]:
+    """Mean and standard deviation of numbers over their non-null rows (0 and 1 where there is none or no spread)."""
+    names = sorted(columns)
+    row = frame.agg(*[F.array(F.avg(F.col(c).cast("double")), F.stddev_pop(F.col(c).cast("double"))) for c in names]).first()
+    return {c: (mean or 0.0, spread or 1.0) for c, (mean, spread) in zip(names, row)}
+
+
+def _row_cells(batch: pa.RecordBatch, subject: str, terms: list[tuple[str, bool]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
+    """Complete rows of a model as cells: subjects, cell numbers and values (both rows x places), and what each number stands for.
+
+    Place 0 is the intercept; the terms follow in formula order, then the outcome.
+    """
+    columns = {name: batch.column(batch.schema.get_field_index(name)) for name in (subject, *(t for t, _ in terms))}
+    complete = np.logical_and.reduce([c.is_valid().to_numpy(zero_copy_only=False) for c in columns.values()])
+    rows = np.flatnonzero(complete)
+    numbers, values, meaning = np.zeros((len(rows), len(terms) + 1), np.int64), np.ones((len(rows), len(terms) + 1)), [(0, None)]
+    for place, (name, categorical) in enumerate(terms, 1):
+        column = columns[name].take(pa.array(rows))
+        if categorical:
+            levels = column.dictionary_encode()
+            numbers[:, place] = len(meaning) + levels.indices.to_numpy()
+            meaning += [(place, level) for level in levels.dictionary.to_pylist()]
+        else:
+            numbers[:, place], values[:, place] = len(meaning), column.to_numpy()
+            meaning.append((place, None))
+    return columns[subject].take(pa.array(rows)), numbers, values, meaning
+
+
+def stacked_moments(specs: list[ModelSpec], scales: dict[str, tuple[float, float]]) -> DataFrame:
+    """Sums of products of two cells for all models on one frame, in a single scan of it.
+
+    Columns: model, k, a, a_level, b, b_level and total. Without k, a total is
+    over all rows of the model; with k, it sums the products of two cells' totals
+    in each subject over the subjects with k rows.
+    """
+    frame, subject = specs[0].frame, specs[0].subject
+    # an outcome may be a covariate of another model; text covariates keep a column of their own
+    models = {s.name: [*((f"text {t}" if t in s.categorical else t, t in s.categorical) for t in s.terms), (s.y, False)] for s in specs}
+    wanted = {name: categorical for terms in models.values() for name, categorical in terms}
+    rows = frame.select(F.col(subject).alias("subject key"), *[
+        F.col(c.removeprefix("text ")).cast("string").alias(c) if text else ((F.col(c).cast("double") - scales[c][0]) / scales[c][1]).alias(c)
+        for c, text in wanted.items()])
+    kind = rows.schema["subject key"].dataType
+    subject_type = to_arrow_type(kind)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def table(model: str, subjects: pa.Array, a: list, b: list, totals: np.ndarray) -> pa.RecordBatch:
+            places = [pa.array([x[i] for x in side], kind) for side in (a, b) for i, kind in ((0, pa.int32()), (1, pa.string()))]
+            return pa.RecordBatch.from_arrays([pa.array([model] * len(totals), pa.string()), subjects, *places, pa.array(totals, pa.float64())],
+                                              names=["model", "subject", "a", "a_level", "b", "b_level", "total"])
+
+        products: dict[str, dict[tuple, float]] = {model: defaultdict(float) for model in models}
+        for batch in batches:
+            for model, terms in models.items():
+                subjects, numbers, values, meaning = _row_cells(batch, "subject key", terms)
+                for i in range(numbers.shape[1]):
+                    for j in range(i, numbers.shape[1]):
+                        pairs, at = np.unique(numbers[:, i] * len(meaning) + numbers[:, j], return_inverse=True)
+                        for pair, total in zip(pairs.tolist(), np.bincount(at, values[:, i] * values[:, j]).tolist()):
+                            products[model][meaning[pair // len(meaning)], meaning[pair % len(meaning)]] += total
+                who = subjects.dictionary_encode()
+                keys, at = np.unique(who.indices.to_numpy()[:, None] * len(meaning) + numbers, return_inverse=True)
+                cells = [meaning[i] for i in (keys % len(meaning)).tolist()]
+                yield table(model, who.dictionary.take(pa.array(keys // len(meaning))), cells, [(None, None)] * len(keys),
+                            np.bincount(at.ravel(), values.ravel()))
+        for model, found in products.items():
+            pairs = list(found)
+            yield table(model, pa.nulls(len(pairs), subject_type), [a for a, _ in pairs], [b for _, b in pairs], np.array(list(found.values()), float))
+
+    schema = f"model string, subject {kind.simpleString()}, a int, a_level string, b int, b_level string, total double"
+    cells = cut_lineage(rows.mapInArrow(add_up, schema).groupBy("model", "subject", "a", "a_level", "b", "b_level").agg(F.sum("total").alias("total")))
+    # a subject has one cell per number and level that it shows
+    per_subject = cells.where(F.col("b").isNull()).groupBy("model", "subject").agg(
+        F.collect_list(F.struct("a", "a_level", "total")).alias("cells"), F.max(F.when(F.col("a") == 0, F.col("total"))).cast("long").alias("k"))
+    crossed = (per_subject.select("model", "k", "cells", F.explode("cells").alias("x")).select("model", "k", "x", F.explode("cells").alias("y"))
+               .where(F.struct("x.a", "x.a_level") <= F.struct("y.a", "y.a_level")))
+    subjects = (crossed.groupBy("model", "k", "x.a", "x.a_level", F.col("y.a").alias("b"), F.col("y.a_level").alias("b_level"))
+                .agg(F.sum(F.col("x.total") * F.col("y.total")).alias("total")))
+    return cells.where(F.col("b").isNotNull()).drop("subject").withColumn("k", F.lit(None).cast("long")).unionByName(subjects)
 
 
 class _Reml:
-    """REML criterion and inference from moments on the standardised scale."""
-
-    def __init__(self, pdf: pd.DataFrame, d: int):
-        self.ks = pdf["k"].to_numpy(dtype=float)
-        self.ms = pdf["m"].to_numpy(dtype=float)
-        self.B = [_unpack(s, d) / (k * k) for s, k in zip(pdf["ss"], self.ks)]
-        cp = sum(_unpack(c, d) for c in pdf["cp"])
-        self.W = cp - sum(_unpack(s, d) / k for s, k in zip(pdf["ss"], self.ks))
+    """REML criterion and inference from moments on the standardised scale.
+
+    The matrix for a variance ratio is put together from its cells each time, so
+    memory does not grow with the number of subject sizes times its square.
+    """
+
+    def __init__(self, place: np.ndarray, k: np.ndarray, total: np.ndarray, d: int):
+        """`place` numbers the matrix cell of each total; k is 0 for totals over all rows."""
+        self.d, self.place, self.k, self.total = d, place, k, total
+        first = (place == 0) & (k > 0)
+        self.ks, self.ms = k[first], total[first] / k[first] ** 2
         self.N = float((self.ks * self.ms).sum())
-        self.d = d
 
     def matrix(self, lam: float, keep: np.ndarray) -> np.ndarray:
-        M = self.W.copy()
-        for k, Bk in zip(self.ks, self.B):
-            M += k / (1.0 + k * lam) * Bk
+        # a subject's mean counts k / (1 + k lambda) instead of k
+        weight = np.where(self.k > 0, -lam / (1.0 + self.k * lam), 1.0)
+        upper = np.bincount(self.place, self.total * weight, self.d ** 2).reshape(self.d, self.d)
+        M = upper + upper.T - np.diag(np.diag(upper))
         idx = np.append(keep, self.d - 1)
         return M[np.ix_(idx, idx)]
 
@@ -219,10 +235,6 @@ class _Reml:
         return ((self.N - p) * math.log(s2) + float((self.ms * np.log1p(self.ks * lam)).sum())
                 + logdet + rss / s2)
 
-    def covariance(self, s2: float, t2: float, keep: np.ndarray) -> np.ndarray:
-        Mxx, _, _ = self.pieces(t2 / s2, keep)
-        return s2 * np.linalg.inv(Mxx)
-
 
 def _estimable(W0: np.ndarray, p: int, tol: float = 1e-9) -> np.ndarray:
     """Columns of X'X kept in order; a column within the span of earlier ones is aliased."""
@@ -286,75 +298,94 @@ def _hessian(fn, x: np.ndarray) -> np.ndarray:
     return H
 
 
-def _gradient(fn, x: np.ndarray) -> np.ndarray:
-    h = np.maximum(np.abs(x) * 1e-4, 1e-10)
-    return np.array([(fn(x + np.eye(len(x))[i] * h[i]) - fn(x - np.eye(len(x))[i] * h[i])) / (2 * h[i])
-                     for i in range(len(x))])
-
-
-def solve_model(pdf: pd.DataFrame, terms: list[tuple[str, str | None]], level_info: dict,
-                n_rows: int) -> pd.DataFrame:
-    """Fit one model from its moment rows; one output row per term, baselines included."""
+def _model_columns(pdf: pd.DataFrame, spec_terms: list[tuple[str, bool, str | None]]):
+    """Design columns of a model from its moment rows: (term, level) in order, level counts, and the column of each cell."""
+    counts = {(r.a, r.a_level): int(round(r.total)) for r in pdf[pdf["k"].isna()].itertuples()
+              if r.a == r.b and r.a_level == r.b_level and r.a_level is not None}
+    columns, info, position = [(INTERCEPT, None)], {}, {(0, None): 0}
+    for place, (name, categorical, baseline) in enumerate(spec_terms, 1):
+        if categorical:
+            levels = [(level, n) for (at, level), n in counts.items() if at == place]
+            ordered = _ordered_levels(levels, baseline, name)
+            info[name] = ordered, dict(levels)
+            position[place, ordered[0]] = -1
+        for level in ordered[1:] if categorical else [None]:
+            position[place, level] = len(columns)
+            columns.append((name, level))
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"{len(columns)} numbers and levels are more than {MAX_COLUMNS}")
+    position[len(spec_terms) + 1, None] = len(columns)
+    return columns, info, position
+
+
+def solve_model(pdf: pd.DataFrame, spec_terms: list[tuple[str, bool, str | None]], scales: list[tuple[float, float]]) -> pd.DataFrame:
+    """Fit one model from its moment rows; one output row per term, baselines included.
+
+    `spec_terms` holds name, whether it is text, and baseline of each term;
+    `scales` the mean and spread of each term and of the outcome.
+    """
     model = pdf["model"].iloc[0]
-    q = len(terms)
-    d = q + 2
-    center = np.asarray(pdf["center"].iloc[0], dtype=float)
-    scale = np.asarray(pdf["scale"].iloc[0], dtype=float)
-    reml = _Reml(pdf, d)
-    p_all = q + 1
+    pdf = pdf.astype({"a_level": object, "b_level": object}).replace({"a_level": {np.nan: None}, "b_level": {np.nan: None}})
+    columns, level_info, position = _model_columns(pdf, spec_terms)
+    p_all, d = len(columns), len(columns) + 1
+    at = np.array([[position[r.a, r.a_level], position[r.b, r.b_level]] for r in pdf.itertuples()])
+    used = at.min(1) >= 0
+    at = np.sort(at[used], axis=1)
+    reml = _Reml(at[:, 0] * d + at[:, 1], pdf["k"].fillna(0).to_numpy(float)[used], pdf["total"].to_numpy(float)[used], d)
     W0 = reml.matrix(0.0, np.arange(p_all))[:p_all, :p_all]
     keep = _estimable(W0, p_all)
     lam = _minimise_lambda(reml, keep)
     Mxx, beta_s, rss = reml.pieces(lam, keep)
-    p = len(keep)
-    s2 = rss / (reml.N - p)
+    s2 = rss / (reml.N - len(keep))
     t2 = lam * s2
-    cov_s = s2 * np.linalg.inv(Mxx)
     # Map standardised coefficients back: beta = a + T beta_s.
-    sy, my = scale[-1], center[-1]
+    my, sy = scales[-1]
     Tm = np.zeros((p_all, p_all))
     Tm[0, 0] = sy
+    of_term = {name: scale for (name, *_), scale in zip(spec_terms, scales)}
     for j in range(1, p_all):
-        Tm[0, j] = -sy * center[j - 1] / scale[j - 1]
-        Tm[j, j] = sy / scale[j - 1]
+        mean, spread = of_term[columns[j][0]]
+        Tm[0, j] = -sy * mean / spread
+        Tm[j, j] = sy / spread
     Tk = Tm[:, keep]
     beta = Tk @ beta_s
     beta[0] += my
-    cov = Tk @ cov_s @ Tk.T
-    singular = lam <= 0.0
-    x0 = np.array([s2, t2])
 
+    def covariance(v: np.ndarray) -> np.ndarray:
+        return Tk @ (v[0] * np.linalg.inv(reml.pieces(v[1] / v[0], keep)[0])) @ Tk.T
+
+    x0 = np.array([s2, t2])
+    cov, singular, A = covariance(x0), lam <= 0.0, None
     if not singular:
         def dev(v: np.ndarray) -> float:
             return reml.deviance(v[0], v[1], keep) if v[0] > 0 and v[1] >= 0 else np.inf
 
-        H = _hessian(dev, x0)
         try:
-            A = 2.0 * np.linalg.inv(H)
+            A = 2.0 * np.linalg.inv(_hessian(dev, x0))
         except np.linalg.LinAlgError:
-            A = None
-    else:
-        A = None
+            pass
+    if A is not None:
+        # how the covariance of the coefficients moves with either variance, once for all contrasts
+        steps = np.diag(np.maximum(np.abs(x0) * 1e-4, 1e-10))
+        slopes = [(covariance(x0 + h) - covariance(x0 - h)) / (2 * h.sum()) for h in steps]
 
     def contrast(cvec: np.ndarray):
-        var = float(cvec @ cov @ cvec)
+        on = np.flatnonzero(cvec)
+        block, c = np.ix_(on, on), cvec[on]
+        var = float(c @ cov[block] @ c)
         if var <= 0:
             return math.nan, math.nan
         if A is None:
-            return var, reml.N - p
-        def fn(v: np.ndarray) -> float:
-            return float(cvec @ (Tk @ reml.covariance(v[0], v[1], keep) @ Tk.T) @ cvec)
-
-        g = _gradient(fn, x0)
+            return var, reml.N - len(keep)
+        g = np.array([c @ slope[block] @ c for slope in slopes])
         denom = float(g @ A @ g)
-        dof = 2.0 * var * var / denom if denom > 0 else math.nan
-        return var, dof
+        return var, 2.0 * var * var / denom if denom > 0 else math.nan
 
     kept = set(int(k) for k in keep)
     rows = []
     intercept_c = np.zeros(p_all)
     intercept_c[0] = 1.0
-    order = [(INTERCEPT, None, 0)] + [(t, lv, i + 1) for i, (t, lv) in enumerate(terms)]
+    order = [(term, level, i) for i, (term, level) in enumerate(columns)]
     emitted_baseline = set()
     for idx, (term, level, col) in enumerate(order):
         if term in level_info and term not in emitted_baseline:
@@ -390,7 +421,7 @@ def solve_model(pdf: pd.DataFrame, terms: list[tuple[str, str | None]], level_in
             out[col_name] = None
     out["model"] = model
     out["term_index"] = np.arange(len(out), dtype=np.int64)
-    out["n"] = n_rows
+    out["n"] = int(round(reml.N))
     out["singular"] = singular
     out["subject_variance"] = t2 * sy * sy
     out["residual_variance"] = s2 * sy * sy
@@ -405,28 +436,30 @@ def solve_model(pdf: pd.DataFrame, terms: list[tuple[str, str | None]], level_in
 def fit_random_intercept(spark: SparkSession, specs: list[ModelSpec]) -> DataFrame:
     """Fit every model of `specs` in one job; returns one row per term and model.
 
+    Models on the same frame share two scans of it: one for the scale of the
+    numbers, one for all moments. A model without a complete
+    row has no rows here.
+
     Columns: model, term_index, term, level, estimate, std_error, df, p_value,
     ci_low, ci_high, n (rows used), n_level (rows at a level), emmean,
     emmean_std_error, emmean_df (intercept plus a level's coefficient), singular
     (zero subject variance), subject_variance, residual_variance.
     """
     ship_package(spark)
-    levels = discover_levels(specs)
-    parts, plans = [], {}
+    frames: dict[tuple, list[ModelSpec]] = {}
     for spec in specs:
-        design, terms, info = _design(spec, levels)
-        dcols = [c for _, _, c in terms]
-        parts.append(_moments(spec.name, design, dcols)
-                     .withColumn("n_rows", F.sum(F.col("k") * F.col("m")).over(
-                         Window.partitionBy("model"))))
-        plans[spec.name] = ([(t, lv) for t, lv, _ in terms], info)
-    moments = parts[0]
-    for p in parts[1:]:
-        moments = moments.unionByName(p)
-    bc = spark.sparkContext.broadcast(plans)
+        frames.setdefault((id(spec.frame), spec.subject), []).append(spec)
+    plans, moments = {}, None
+    for shared in frames.values():
+        numbers = {c for spec in shared for c in (*spec.terms, spec.y) if c not in spec.categorical}
+        scales = number_scales(shared[0].frame, numbers)
+        for spec in shared:
+            plans[spec.name] = ([(t, t in spec.categorical, spec.categorical.get(t)) for t in spec.terms],
+                                [(0.0, 1.0) if c in spec.categorical else scales[c] for c in spec.terms] + [scales[spec.y]])
+        stacked = stacked_moments(shared, scales)
+        moments = stacked if moments is None else moments.unionByName(stacked)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        terms, info = bc.value[pdf["model"].iloc[0]]
-        return solve_model(pdf, terms, info, int(pdf["n_rows"].iloc[0]))
+        return solve_model(pdf, *plans[pdf["model"].iloc[0]])
 
     return moments.groupBy("model").applyInPandas(solve, RESULT_SCHEMA)

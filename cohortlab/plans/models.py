@@ -91,10 +91,10 @@ def category_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Levels of the model's text covariates in model order, baseline first, with row counts."""
     cohort = Cohort.shared(spark, folder)
     spec = adjusted_spec(cohort, "delta_hba")
-    levels = discover_levels([spec])
+    levels = discover_levels(spec)
     rows = []
     for cov, base in ADJUSTED_BASELINES.items():
-        found = levels.get((spec.name, cov), [])
+        found = levels.get(cov, [])
         if not found:
             raise ValueError(f"{cov} has no level after dropping incomplete rows")
         ordered = _ordered_levels(found, base, cov)

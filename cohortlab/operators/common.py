@@ -27,5 +27,5 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 
 
 def distinct_with_null(column: str):
-    """Exact count of distinct values, a null counting as one more value when present."""
-    return (F.count_distinct(column) + F.max(F.when(F.col(column).isNull(), 1).otherwise(0))).cast("long")
+    """Exact count of distinct values, a null counting as one more value when present; 0 without rows."""
+    return (F.count_distinct(column) + F.coalesce(F.max(F.col(column).isNull().cast("int")), F.lit(0))).cast("long")

@@ -19,6 +19,8 @@ are module constants and constructor arguments, not hidden in the code.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions import columns as C
 from cohortlab.operators.sequence import attach_neighbours, fill_down, number_within
 from cohortlab.session import ship_package
+from cohortlab.sources.releases import input_files
 from cohortlab.sources.tables import PROCEDURE_LAB_TEXT, read_table
 from cohortlab.sources.workspace import cut_lineage
 
@@ -119,14 +122,20 @@ def visit_series(lines: DataFrame) -> DataFrame:
 
 
 class Cohort:
-    """Lazily derived analysis tables of one folder of sheet exports."""
+    """Lazily derived analysis tables of one folder of sheet exports.
+
+    All of them come from the files that the folder holds when the cohort is
+    made, also if files are added before a table is first used.
+    """
 
     _shared: dict[tuple, "Cohort"] = {}
+    _held: dict[tuple, "Cohort"] = {}
 
-    def __init__(self, spark: SparkSession, folder: str, excluded: tuple[int, ...] = EXCLUDED_PATIENTS):
+    def __init__(self, spark: SparkSession, folder: str, excluded: tuple[int, ...] = EXCLUDED_PATIENTS, files: dict | None = None):
         self.spark = spark
         self.folder = folder
         self.excluded = tuple(excluded)
+        self.files = input_files(spark, folder) if files is None else files
         self._derived: dict[tuple, DataFrame] = {}
         ship_package(spark)
 
@@ -134,17 +143,35 @@ class Cohort:
     def shared(cls, spark: SparkSession, folder: str, excluded: tuple[int, ...] = EXCLUDED_PATIENTS) -> "Cohort":
         """The cohort of `folder` for this Spark application, derived once and reused by every report.
 
-        Reports of one application then read the same checkpointed visit series,
-        subject lines and patient groups instead of deriving them again.  The
-        folder's tables are taken as unchanging while the application runs;
-        construct ``Cohort`` directly for a fresh derivation.
+        Reports of one application then read the same stored visit series,
+        subject lines and patient groups instead of deriving them again. Once a
+        file of the folder is added, replaced or removed, the next report gets a
+        new derivation.
         """
         key = (spark.sparkContext.applicationId, folder.rstrip("/"), tuple(excluded))
+        if key in cls._held:
+            return cls._held[key]
+        files = input_files(spark, folder)
         cohort = cls._shared.get(key)
-        if cohort is None:
-            cohort = cls._shared[key] = cls(spark, folder, excluded)
+        if cohort is None or cohort.files != files:
+            cohort = cls._shared[key] = cls(spark, folder, excluded, files)
         return cohort
 
+    @contextmanager
+    def held(self) -> Iterator["Cohort"]:
+        """Within this block, `shared` returns this cohort for its folder, whatever happens to the files."""
+        key = (self.spark.sparkContext.applicationId, self.folder.rstrip("/"), self.excluded)
+        self._held[key] = self
+        try:
+            yield self
+        finally:
+            del self._held[key]
+
+    def input_unchanged(self) -> bool:
+        """Whether every file that this cohort reads is still the same."""
+        now = input_files(self.spark, self.folder)
+        return all(files <= now.get(name, frozenset()) for name, files in self.files.items())
+
     def derived(self, key: tuple, build) -> DataFrame:
         """A table derived from this cohort by `build()`, built once per key."""
         if key not in self._derived:
@@ -152,7 +179,7 @@ class Cohort:
         return self._derived[key]
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        return read_table(self.spark, self.folder, name, [path for path, *_ in self.files.get(name, ())])
 
     def _included(self, column: str) -> Column:
         return F.col(column).isNotNull() & ~F.col(column).isin(list(self.excluded))

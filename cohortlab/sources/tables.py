@@ -8,6 +8,8 @@ and push filters into the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -84,10 +86,7 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one sheet export from `folder` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-
-
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, folder, name) for name in names]
+def read_table(spark: SparkSession, folder: str, name: str, files: Iterable[str] | None = None) -> DataFrame:
+    """Read one sheet export from `folder` with its declared schema, or only these files of it."""
+    paths = sorted(files) if files else [table_path(folder, name)]
+    return spark.read.schema(SCHEMAS[name]).parquet(*paths)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.plans.cohort import EXCLUDED_PATIENTS, exchange_lines, visit_lines, visit_series
+from cohortlab.sources.releases import path_exists
 from cohortlab.sources.tables import PROCEDURES
 from cohortlab.sources.workspace import output_path
 
@@ -73,13 +74,19 @@ def start_visit_stream(spark: SparkSession, source: str, state: str, pattern: st
 
 
 def read_visit_stream(spark: SparkSession, state: str) -> DataFrame:
-    """The maintained visit series."""
+    """The maintained visit series, empty as long as no line was kept."""
+    if not path_exists(spark, f"{state}/result"):
+        return visit_series(exchange_lines(spark.createDataFrame([], PROCEDURES))).select(*STREAM_COLUMNS)
     return spark.read.parquet(f"{state}/result").select(*STREAM_COLUMNS)
 
 
-def visit_rates_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Run the stream over the exchange-sheet files of `folder` until all have arrived; return the series."""
-    state = f"{output_path(spark, 'visit_rates_stream', folder, root)}/{uuid.uuid4().hex}"
+def visit_rates_stream(spark: SparkSession, folder: str, root: str | None = None, state: str | None = None) -> DataFrame:
+    """Run the stream over the exchange-sheet files of `folder` until all have arrived; return the series.
+
+    With the `state` folder of an earlier run, only files that have come since
+    are read; without it, the run starts afresh in a folder of its own.
+    """
+    state = state or f"{output_path(spark, 'visit_rates_stream', folder, root)}/{uuid.uuid4().hex}"
     table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/procedures.parquet")
     files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     # a table is a folder of part files on a cluster, and may be a single file elsewhere

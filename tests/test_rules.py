@@ -73,9 +73,16 @@ def test_partitioned_tables_are_replaced_whole(spark, tmp_path):
     assert write_table(spark.createDataFrame([(3, "a")], "x long, p string"), path, partition_by=["p"]).count() == 1
 
 
+def copy_tables(source, target):
+    """Copies that can be changed, also where the originals are read-only."""
+    os.makedirs(target)
+    for name in os.listdir(source):
+        shutil.copyfile(os.path.join(source, name), os.path.join(target, name))
+
+
 def test_prepared_tables_of_two_folders_stay_apart_and_follow_their_input(spark, tmp_path):
     one, two = data_dir("sf0.001"), str(tmp_path / "two")
-    shutil.copytree(one, two)
+    copy_tables(one, two)
     first = preparation.prepare_visits_percent(spark, one)
     rows = first.count()
     assert preparation.prepare_visits_percent(spark, two).count() == rows

@@ -4,12 +4,11 @@
 buffer, and a rank window puts a whole group into one task; both break when
 one group (a subject, a product code, or the whole table) holds a large
 share of the rows.  Here a group's values are first counted by value (a
-partial aggregate), then split into order-preserving buckets by approximate
-cut points (``percentile_approx``, whose sketch has a fixed size).  Prefix
-counts are summed within each bucket and bucket offsets are added, so every
-window holds one bucket's distinct values or one group's bucket totals.
-The cut points only balance the work: positions, ranks and quantiles are
-exact.
+partial aggregate), so a frequent value is a single row. Spark then sorts the
+values into ranges, with splitters from a sample and as many ranges as the
+session has shuffle partitions. Prefix counts are summed within each range, and
+the totals of earlier ranges are added, so every window holds one range's
+distinct values or one row per range.
 
 Quantile types follow Hyndman and Fan (1996): type 7 interpolates linearly
 between order statistics; type 2 averages the two order statistics around a
@@ -26,8 +25,6 @@ from pyspark.sql import functions as F
 from cohortlab.operators.common import join_on_keys
 from cohortlab.sources.workspace import cut_lineage
 
-DEFAULT_BUCKETS = 64
-
 
 def _with_group(df: DataFrame, group: Sequence[str]) -> tuple[DataFrame, list[str]]:
     if group:
@@ -35,35 +32,34 @@ def _with_group(df: DataFrame, group: Sequence[str]) -> tuple[DataFrame, list[st
     return df.withColumn("_all", F.lit(0)), ["_all"]
 
 
-def value_positions(df: DataFrame, group: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """One row per (group, distinct non-null value): `_v`, `_cnt`, `_before` (rows below it) and `_n`."""
+def value_positions(df: DataFrame, group: Sequence[str], value: str, buckets: int | None = None) -> DataFrame:
+    """One row per (group, distinct non-null value): `_v`, `_cnt`, `_before` (rows below it) and `_n`.
+
+    `buckets` sets the number of ranges that values are sorted into.
+    """
     src, keys = _with_group(df, group)
-    vals = src.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-    counts = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.array_distinct(F.percentile_approx(F.col("_v").cast("double"), probs, 10 * buckets)).alias("_cuts"))
-    bucketed = (join_on_keys(counts, cuts, keys)
-                .withColumn("_b", F.size(F.filter("_cuts", lambda c: c < F.col("_v").cast("double"))))
-                .drop("_cuts"))
-    totals = bucketed.groupBy(*keys, "_b").agg(F.sum("_cnt").alias("_bcnt"))
-    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_boff", F.coalesce(F.sum("_bcnt").over(earlier), F.lit(0))).drop("_bcnt")
-    within = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    positioned = bucketed.withColumn("_within", F.coalesce(F.sum("_cnt").over(within), F.lit(0)))
-    out = join_on_keys(positioned, totals, [*keys, "_b"])
-    return out.select(*keys, "_v", "_cnt", (F.col("_boff") + F.col("_within")).alias("_before"), "_n")
-
-
-def midranks(df: DataFrame, group: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    counts = src.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_cnt"))
+    # splitters are sampled anew in every run, so the ranges are stored once and read from there
+    ranges = counts.repartitionByRange(*[n for n in [buckets] if n], *keys, "_v")
+    stored = cut_lineage(ranges.withColumn("_part", F.spark_partition_id()))
+    totals = stored.groupBy(*keys, "_part").agg(F.sum("_cnt").alias("_total"))
+    whole = Window.partitionBy(*keys)
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumns({"_offset": F.coalesce(F.sum("_total").over(earlier), F.lit(0)), "_n": F.sum("_total").over(whole)})
+    within = Window.partitionBy(*keys, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    positioned = stored.withColumn("_within", F.coalesce(F.sum("_cnt").over(within), F.lit(0)))
+    out = join_on_keys(positioned, totals, [*keys, "_part"])
+    return out.select(*keys, "_v", "_cnt", (F.col("_offset") + F.col("_within")).alias("_before"), "_n")
+
+
+def midranks(df: DataFrame, group: Sequence[str], value: str, buckets: int | None = None) -> DataFrame:
     """Average ranks of the distinct values: (group, `_v`, `_cnt`, `_n`, `_rank`)."""
     pos = value_positions(df, group, value, buckets)
     return pos.withColumn("_rank", F.col("_before") + (F.col("_cnt") + F.lit(1)) / F.lit(2.0))
 
 
 def attach_midranks(df: DataFrame, group: Sequence[str], value: str, out: str,
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Add the average rank of `value` within `group` to every row (null for a null value)."""
     ranks = midranks(df, group, value, buckets).select(*group, "_v", F.col("_rank").alias(out))
     keyed = df.withColumn("_v", F.col(value))
@@ -71,27 +67,26 @@ def attach_midranks(df: DataFrame, group: Sequence[str], value: str, out: str,
 
 
 def attach_midranks_many(df: DataFrame, group: Sequence[str], columns: Sequence[str], outs: Sequence[str],
-                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add the average rank of each of `columns` within `group`, ranking all columns in one job.
+                         buckets: int | None = None) -> DataFrame:
+    """Average ranks of each of `columns` within `group`, one row per row of `df`: group, `columns` as doubles, and `outs`.
 
-    The columns are stacked to (group, column, value) and ranked together, so
-    the plan holds one ranking however many columns there are; each rank is
-    then joined back by value.  Values are ranked as doubles.
+    The columns are stacked to (row, group, column, value), so one ranking and
+    one join serve all of them; ranks then come back together by row. The plan
+    has the same size however many columns there are. Values are ranked as
+    doubles; the rank of a null is null.
     """
     group = list(group)
-    base = cut_lineage(df)
-    stacked = base.select(*group, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("_var"), F.col(c).cast("double").alias("_val")) for c in columns])).alias("_s"))
-    stacked = stacked.select(*group, "_s._var", "_s._val")
-    ranks = cut_lineage(midranks(stacked, [*group, "_var"], "_val", buckets))
-    out = base
-    for c, o in zip(columns, outs):
-        r = ranks.where(F.col("_var") == c).select(*group, "_v", F.col("_rank").alias(o))
-        out = join_on_keys(out.withColumn("_v", F.col(c).cast("double")), r, [*group, "_v"], how="left").drop("_v")
-    return out
-
-
-def tie_term(df: DataFrame, group: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    rows = cut_lineage(df.select(*group, *columns).withColumn("_row", F.monotonically_increasing_id()))
+    stacked = rows.select("_row", *group, F.inline(F.array(*[
+        F.struct(F.lit(o).alias("_var"), F.col(c).cast("double").alias("_v")) for c, o in zip(columns, outs)])))
+    ranks = midranks(stacked, [*group, "_var"], "_v", buckets).select(*group, "_var", "_v", "_rank")
+    ranked = join_on_keys(stacked, ranks, [*group, "_var", "_v"], how="left")
+    back = [F.max(F.when(F.col("_var") == o, F.col(source))).alias(name)
+            for source, names in (("_v", columns), ("_rank", outs)) for o, name in zip(outs, names)]
+    return ranked.groupBy("_row", *group).agg(*back).drop("_row")
+
+
+def tie_term(df: DataFrame, group: Sequence[str], value: str, buckets: int | None = None) -> DataFrame:
     """Per group: n and T = sum of (t^3 - t) over groups of tied values."""
     src, keys = _with_group(df, group)
     counts = (src.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_t")))
@@ -124,7 +119,7 @@ def _order_stat_plan(n: Column, p: float, qtype: int) -> tuple[Column, Column, C
 
 
 def exact_quantiles(df: DataFrame, group: Sequence[str], value: str, probs: dict[str, float], qtype: int = 7,
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Exact sample quantiles per group: (group..., n, one column per entry of `probs`).
 
     Groups without a non-null value are absent.

@@ -21,8 +21,8 @@ def _events(cohort: Cohort, sheet: str) -> DataFrame:
     return cohort.ed_events if sheet == "ed" else cohort.admission_events
 
 
-def code_rate_correlation(cohort: Cohort, sheet: str, rate: str) -> DataFrame:
-    """Spearman test of per-visit counts of each code against the visit's rate.
+def code_rate_pairs(cohort: Cohort, sheet: str, rate: str) -> DataFrame:
+    """Per-visit counts `n` of each code with the visit's rate.
 
     Counts are per (patient, date, code) over non-null codes; every visit is
     kept, repeated once per matching code and once with a null count when none
@@ -32,9 +32,12 @@ def code_rate_correlation(cohort: Cohort, sheet: str, rate: str) -> DataFrame:
               .groupBy(F.col("patient_id").alias("_pid"), F.col("data_of_rce").alias("_day"), "value")
               .agg(F.count(F.lit(1)).alias("n")))
     visits = cohort.visits.select("patient_id", "date_of_rce", rate)
-    joined = visits.join(counts, (visits["patient_id"] == counts["_pid"]) & (visits["date_of_rce"] == counts["_day"]),
-                         "left")
-    return spearman_test(joined, "n", rate)
+    return visits.join(counts, (visits["patient_id"] == counts["_pid"]) & (visits["date_of_rce"] == counts["_day"]), "left")
+
+
+def code_rate_correlation(cohort: Cohort, sheet: str, rate: str) -> DataFrame:
+    """Spearman test of per-visit counts of each code against the visit's rate."""
+    return spearman_test(code_rate_pairs(cohort, sheet, rate), "n", rate)
 
 
 def ed_event_rate_correlation(spark: SparkSession, folder: str) -> DataFrame:

@@ -181,6 +181,60 @@ def tertile_extremes_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return group_profile(rows, ("age_years_2", "height_cm_5", "weight_kg_6", "median_delta_hba"), "rank_sum")
 
 
+# Visit categories compared between groups, and the test chosen for each; without a choice, the counts decide.
+VISIT_CATEGORIES = ("dhtr_likelihood_nomogram_results", "pre_rce_type_screen_new_rbc_alloantibodies", "class_age_unit", "received_a_c_trait_unit")
+RESAMPLED = "fisher resampled"
+VISIT_CATEGORY_TESTS = {c: RESAMPLED for c in VISIT_CATEGORIES[:3]}
+
+
+def categorical_tests(cells: DataFrame, chosen: dict[str, str]) -> DataFrame:
+    """Test and p-value of each variable of `cell_counts`, by the test `chosen` for it or by the expected counts.
+
+    Columns: variable, test and p_value. A variable with a single group or level
+    has no test. Each resampled test draws from the same seed.
+    """
+    cells = cut_lineage(cells)
+    sizes = cells.groupBy("variable").agg(F.count_distinct("_row").alias("groups"), F.count_distinct("_col").alias("levels"))
+    comparable = [r["variable"] for r in sizes.where("groups > 1 AND levels > 1").collect()]
+    spark, free = cells.sparkSession, [v for v in comparable if v not in chosen]
+    out = spark.createDataFrame([], "variable string, test string, p_value double")
+    if free:
+        left = cut_lineage(cells.where(F.col("variable").isin(free)))
+        chi = chi_square_test(left, by=["variable"]).select("variable", (F.col("min_expected") >= MIN_EXPECTED).alias("filled"), "p_value")
+        small = cut_lineage(chi.where(~F.col("filled")).select("variable"))
+        exact = fisher_exact(join_on_keys(left, small, ["variable"]), by=["variable"]).select("variable", F.lit("fisher").alias("test"), "p_value")
+        out = out.unionByName(chi.where("filled").select("variable", F.lit("chi-square").alias("test"), "p_value")).unionByName(exact)
+    for variable in (v for v in comparable if v in chosen):
+        if chosen[variable] != RESAMPLED:
+            raise ValueError(f"unknown test {chosen[variable]!r} for {variable}")
+        test = fisher_monte_carlo(spark, cells.where(F.col("variable") == variable), replicates=MONTE_CARLO_REPLICATES, seed=MONTE_CARLO_SEED)
+        out = out.unionByName(test.select(F.lit(variable).alias("variable"), F.lit(RESAMPLED).alias("test"), "p_value"))
+    return out
+
+
+def tertile_visit_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Visit categories across the three decay-rate groups, with a test chosen per variable.
+
+    Every level has a row in every group. `p_value` compares all groups and
+    `p_extremes` the lowest with the highest.
+    """
+    cohort = Cohort.shared(spark, folder)
+    groups = rate_tertiles(cohort, "delta_hba").select("patient_id", "tertile_group")
+    visits = join_on_keys(cohort.visit_features, groups, ["patient_id"]).select("tertile_group", *VISIT_CATEGORIES)
+    cells = cut_lineage(cell_counts(visits.unpivot(["tertile_group"], list(VISIT_CATEGORIES), "variable", "level"), "tertile_group", "level", by=["variable"]))
+    table = (cells.select("variable", F.col("_col").alias("level")).distinct()
+             .withColumn("tertile_group", F.explode(F.array(*map(F.lit, TERTILE_LABELS)))))
+    counts = cells.select("variable", F.col("_col").alias("level"), F.col("_row").alias("tertile_group"), F.col("_o").alias("n"))
+    totals = counts.groupBy("variable", "tertile_group").agg(F.sum("n").alias("_all"))
+    table = join_on_keys(join_on_keys(table, counts, ["variable", "level", "tertile_group"], how="left"), totals, ["variable", "tertile_group"], how="left")
+    table = table.withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
+    extremes = categorical_tests(cells.where(F.col("_row") != TERTILE_LABELS[1]), VISIT_CATEGORY_TESTS)
+    tests = join_on_keys(categorical_tests(cells, VISIT_CATEGORY_TESTS), extremes.select("variable", F.col("p_value").alias("p_extremes")),
+                         ["variable"], how="left")
+    return join_on_keys(table, tests, ["variable"], how="left").select(
+        "variable", "level", "tertile_group", "n", (100.0 * F.col("n") / F.col("_all")).alias("pct"), "test", "p_value", "p_extremes")
+
+
 EXTREMES_CATEGORIES = ("sex_3", "race_4", "scd_genotype_2cat", "rbc_antibodies", "abo_group_11", "spleen_history",
                        "splenectomy")
 

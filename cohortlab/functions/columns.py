@@ -5,7 +5,6 @@ all of them stay inside whole-stage code generation.  Null handling follows
 the study's rules, which differ from Spark's defaults in places:
 
 * a comparison with a null operand gives null, never 'No' (``increase_flag``);
-* membership tests never return null (``member_of``);
 * a null part of a composite label prints as 'NA' (``composite_label``);
 * text becomes a number only when it looks like one (``parse_number``),
   because ``try_cast`` would read codes such as "1d" or "10f" as numbers.
@@ -73,17 +72,6 @@ def null_if_equal(c: str | Column, sentinel: str) -> Column:
     return F.when(col == sentinel, F.lit(None).cast("string")).otherwise(col)
 
 
-def null_if_any_case(c: str | Column, sentinels: Iterable[str]) -> Column:
-    """Sentinel text in any letter case to null."""
-    col = _col(c)
-    return F.when(F.lower(col).isin([s.lower() for s in sentinels]), F.lit(None)).otherwise(col)
-
-
-def member_of(c: str | Column, values: Iterable) -> Column:
-    """Membership that is false, never null, for a null value."""
-    return F.coalesce(_col(c).isin(list(values)), F.lit(False))
-
-
 def any_of_flag(*conditions: Column, yes: str = "Yes", no: str = "No") -> Column:
     """'Yes' when any condition is true; unknown conditions count as not true."""
     hit = F.lit(False)

@@ -3,8 +3,8 @@
 Each tree of the forest sorts all documents by its own sequence of minimum
 hashes. Documents next to each other in that order share the longest prefixes.
 A document is compared with its neighbours as far as they share a prefix of a
-few hashes with it; where that region is crowded, only the nearest ones count,
-so the depth of the shared prefix adapts to the region.
+few hashes with it, nearest ones first. Where many documents share that prefix,
+those that a longer prefix has brought together by then count as one.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.common import mix, python_ready, row_key, shingle_sets, stored, text_slices
-from cohortlab.llm.links import Forest, connected_components, exact_links, in_blocks, join_checked
+from cohortlab.llm.links import connected_components, exact_links, in_blocks, join_checked
+from cohortlab.llm.regions import FOUND, loose_clusters, near_in_order, two_bits
 
 TREES, DEPTH, SHARED = 16, 8, 3
 NEIGHBOURS = 2048
@@ -25,7 +26,6 @@ ROWS_PER_TASK = 100_000
 # Documents in one cluster must look at least this similar; links need 0.8.
 LOOSE = 0.6
 _FACTORS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
-_PAIRS = np.uint64(0x5555555555555555)
 
 
 def minimum_hashes(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -38,19 +38,6 @@ def minimum_hashes(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
-def two_bits(values: np.ndarray) -> np.ndarray:
-    """The lowest two bits of each row's values, 32 values to a word."""
-    bits = (values & 3).astype(np.uint64).reshape(len(values), -1, 32)
-    return (bits << (2 * np.arange(32, dtype=np.uint64))).sum(2, dtype=np.uint64)
-
-
-def looks_similar(a: np.ndarray, b: np.ndarray, loose: float = LOOSE) -> np.ndarray:
-    """Whether two-bit sketches agree as often as sets of that similarity do; a quarter agree by chance."""
-    x = a ^ b
-    differ = np.bitwise_count((x | x >> np.uint64(1)) & _PAIRS).sum(1, dtype=np.int64)
-    return differ <= 0.75 * (1 - loose) * 32 * a.shape[1]
-
-
 def _sketched(docs: DataFrame, size: int) -> DataFrame:
     """One row per document: its id, its key, its set's size and hash, and its minimum hashes."""
 
@@ -77,36 +64,29 @@ def _loose_clusters(sets: DataFrame) -> DataFrame:
             hashes = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, TREES * DEPTH)
             sketch = [x.tobytes() for x in two_bits(hashes)]
             for tree in range(TREES):
-                label = hashes[:, tree * DEPTH:(tree + 1) * DEPTH].byteswap()
+                label = hashes[:, tree * DEPTH:(tree + 1) * DEPTH]
+                region = np.full(len(label), tree, np.int64)
+                for k in range(SHARED):
+                    region = region << 16 | label[:, k]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(label), tree, np.int32)), pa.array([x.tobytes() for x in label], pa.binary()), batch.column(0), pa.array(sketch, pa.binary())],
-                    names=["tree", "label", "node", "sketch"])
+                    [pa.array(region), pa.array([x.tobytes() for x in label[:, SHARED:].byteswap()], pa.binary()), batch.column(0), pa.array(sketch, pa.binary())],
+                    names=["region", "label", "node", "sketch"])
+
+    def words(table: pa.Table) -> np.ndarray:
+        return np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(table.num_rows, -1)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        if table is None or table.num_rows < 2:
-            return
-        labels = np.frombuffer(b"".join(table["label"].to_pylist()), np.uint16).reshape(-1, DEPTH)
-        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(labels), -1)
-        tree = table["tree"].to_numpy()
-        same = (labels[1:, :SHARED] == labels[:-1, :SHARED]).all(1) & (tree[1:] == tree[:-1])
-        region = np.concatenate([[0], np.cumsum(~same)])
-        forest, left = Forest(len(labels)), np.arange(len(labels))
-        for step in range(1, NEIGHBOURS + 1):
-            left = left[left + step < len(labels)]
-            left = left[region[left] == region[left + step]]
-            if not len(left):
-                break
-            close = left[looks_similar(sketch[left], sketch[left + step])]
-            forest.link(close, close + step)
-        yield from forest.edges(table["node"].to_numpy()).to_batches()
-
-    rows = sets.mapInArrow(in_trees, "tree int, label binary, node long, sketch binary")
+        if batches := list(batches):
+            table = pa.Table.from_batches(batches)
+            region = table["region"].to_numpy()
+            yield from near_in_order(region, table["node"].to_numpy(), words(table), LOOSE, NEIGHBOURS, (region[0], region[-1]))
+
+    rows = sets.mapInArrow(in_trees, "region long, label binary, node long, sketch binary")
     tasks = max(1, sets.count() * TREES // ROWS_PER_TASK)
     # the node takes part in the order, so that equal labels can lie in several tasks
-    edges = (rows.repartitionByRange(tasks, "tree", "label", "node").sortWithinPartitions("tree", "label", "node")
-             .mapInArrow(neighbours, "a long, b long"))
-    return connected_components(edges).withColumnRenamed("component", "cluster")
+    found = (rows.repartitionByRange(tasks, "region", "label", "node").sortWithinPartitions("region", "label", "node")
+             .mapInArrow(neighbours, FOUND))
+    return loose_clusters(found, rows.select("region", "node", "sketch"), LOOSE, words)
 
 
 def near_document_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -152,5 +132,6 @@ def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key"))
     stay = (groups.groupBy(F.coalesce("group", "key").alias("of")).agg(first.alias("first"))
             .select(F.col("first.key").alias("kept_key")))
-    keyed = docs.withColumn("row_key", row_key())
-    return keyed.join(stay, keyed["row_key"] == stay["kept_key"], "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+    # whole rows in one column, so that no name of theirs can clash
+    keyed = docs.select(F.struct("*").alias("row"), row_key().alias("kept_key"))
+    return keyed.join(stay, "kept_key", "left_semi").dropDuplicates(["kept_key"]).select("row.*")

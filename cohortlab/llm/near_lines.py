@@ -10,14 +10,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlab.llm.characters import gram_hashes
 from cohortlab.llm.common import byte_hashes, mix, python_ready, row_key, stored, text_slices, utf8
-from cohortlab.llm.links import Forest, connected_components, exact_links, in_blocks, join_checked
-from cohortlab.llm.near_documents import looks_similar, two_bits
+from cohortlab.llm.links import connected_components, exact_links, in_blocks, join_checked
+from cohortlab.llm.regions import FOUND, loose_clusters, near_in_order, two_bits
 
 SHINGLE = 4
 BANDS, ROWS = 16, 5
@@ -147,7 +149,12 @@ def _numbered(docs: DataFrame, sketches: bool) -> DataFrame:
     return rows.mapInArrow(describe, "node long, doc_id long, key long, line int" + more)
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch_words(table: pa.Table) -> np.ndarray:
+    sketch = table["sketch"].combine_chunks()
+    return np.stack([sketch.field(c).to_numpy(zero_copy_only=False) for c in SKETCHES], axis=1).view(np.uint64)
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
     """Lines with the same band key whose sketches look similar, linked into trees."""
     batches = list(batches)
     if not batches:
@@ -155,20 +162,13 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = pa.Table.from_batches(batches)
     band, node = table["band"].to_numpy(), table["node"].to_numpy()
     sketch = np.stack([table[c].to_numpy() for c in SKETCHES], axis=1).view(np.uint64)
+    ends = band.min(), band.max()
     order = np.argsort(band)
     again = np.concatenate([[False], band[order][1:] == band[order][:-1], [False]])
     order = order[again[1:] | again[:-1]]  # only keys of several lines
     order = order[np.lexsort((node[order], *sketch[order].view(np.int64).T[::-1], band[order]))]
     band, node, sketch = band[order], node[order], sketch[order]
-    forest, left = Forest(len(band)), np.arange(len(band))
-    for step in range(1, NEIGHBOURS + 1):
-        left = left[left + step < len(band)]
-        left = left[band[left] == band[left + step]]
-        if not len(left):
-            break
-        close = left[looks_similar(sketch[left], sketch[left + step], LOOSE)]
-        forest.link(close, close + step)
-    yield from forest.edges(node).to_batches()
+    yield from near_in_order(band, node, sketch, LOOSE, reach, ends)
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -189,9 +189,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     tasks = max(1, lines.count() * BANDS // ROWS_PER_TASK)
     banded = lines.select(F.explode("bands").alias("band"), *SKETCHES, "node")
     banded = banded.withColumn("band", F.shiftleft(F.col("band").cast("long"), 32))  # zeros in front compress with the row's head
-    edges = (banded.repartitionByRange(tasks, "band", *SKETCHES, "node")
-             .mapInArrow(_neighbours, "a long, b long"))
-    clusters = connected_components(edges).withColumnRenamed("component", "cluster")
+    reach = NEIGHBOURS
+    found = banded.repartitionByRange(tasks, "band", *SKETCHES, "node").mapInArrow(lambda batches: _neighbours(batches, reach), FOUND)
+    rows = banded.select(F.col("band").alias("region"), "node", F.struct(*SKETCHES).alias("sketch"))
+    clusters = loose_clusters(found, rows, LOOSE, _sketch_words)
     members = in_blocks(stored(lines.join(clusters, "node").select("cluster", "node", "size", "first.key", "first.line")))
     members = members.select("key", F.struct("line", "task", "pair", "node").alias("line"))
     wanted = stored(members.groupBy("key").agg(F.collect_list("line").alias("lines")))
@@ -207,6 +208,16 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                  F.array_sort(F.collect_set(F.when(~F.col("kept").eqNullSafe(first), F.col("line")))).alias("removed")))
 
 
+@F.pandas_udf(T.StringType())
+def _lines_left(text: pd.Series, gone: pd.Series) -> pd.Series:
+    """Texts without the lines of these numbers, by one pass over each."""
+    out = []
+    for t, numbers in zip(text, gone):
+        removed = set() if numbers is None else set(numbers.tolist())
+        out.append(None if t is None else "\n".join(line for i, line in enumerate(t.split("\n")) if i not in removed))
+    return pd.Series(out, dtype=object)
+
+
 def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The rows of `docs` without their repeated lines, with all their columns.
 
@@ -215,9 +226,12 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     found = repeated_lines(docs, percent).where(F.size("removed") > 0)
     found = stored(found.select(F.col("key").alias("found_key"), F.col("removed").alias("found_lines"), (F.size("removed") == F.col("n_lines")).alias("found_all")))
-    keyed = docs.withColumn("row_key", row_key())
-    joined = keyed.join(found, keyed["row_key"] == found["found_key"], "left").where(~F.coalesce("found_all", F.lit(False)))
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("found_lines", i)), "\n")
-    text = F.when(F.col("found_key").isNull(), F.col("text")).otherwise(left)
-    new = {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {})
-    return joined.select(*[new[c].alias(c) if c in new else keyed[c] for c in docs.columns])
+    # whole rows in one column, so that no name of theirs can clash
+    keyed = docs.select(F.struct("*").alias("row"), row_key().alias("found_key"))
+    joined = keyed.join(found, "found_key", "left").where(~F.coalesce("found_all", F.lit(False)))
+    # only texts that lose lines go through Python
+    left = _lines_left(F.when(F.col("found_lines").isNotNull(), F.col("row.text")), "found_lines")
+    text = F.when(F.col("found_lines").isNull(), F.col("row.text")).otherwise(left)
+    joined = joined.select("row", text.alias("left"))
+    new = {"text": F.col("left")} | ({"n_chars": F.length("left").cast("long")} if "n_chars" in docs.columns else {})
+    return joined.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

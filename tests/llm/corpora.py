@@ -35,14 +35,14 @@ def odd_documents(seed=1):
     out = pd.concat([frame, again, nameless], ignore_index=True)
     out["n_chars"] = pd.array([None if t is None else len(t) for t in out.text], "Int64")
     # extra columns with the names of result columns
-    return out.assign(shard="x", node="y", key="z", kept=1, removed=None, length=3)
+    return out.assign(shard="x", node="y", key="z", kept=1, removed=None, length=3, row_key=8)
 
 
 def documents(spark, frame=None):
     frame = odd_documents() if frame is None else frame
     schema = ("doc_id long, text string, lang string, source string, n_chars long, shard string, node string, key string, kept int,"
-              " removed string, length int")
-    rows = [tuple(None if pd.isna(v) else int(v) if c in ("doc_id", "n_chars", "kept", "length") else v for c, v in zip(frame.columns, r))
+              " removed string, length int, row_key int")
+    rows = [tuple(None if pd.isna(v) else int(v) if c in ("doc_id", "n_chars", "kept", "length", "row_key") else v for c, v in zip(frame.columns, r))
             for r in frame.itertuples(index=False)]
     return spark.createDataFrame(rows, schema).repartition(3)
 

@@ -24,6 +24,8 @@ SEGMENT, STEP = 60, 30
 EDIT_SHARE = 0.05
 # Benchmarks above this size are searched for in several passes over the corpus.
 SLICE_BYTES = 8_000_000
+# Places where a text and a segment share a q-gram that are counted at a time.
+HITS = 2_000_000
 _FILTER_BITS = 22
 
 
@@ -36,10 +38,11 @@ class BenchmarkIndex:
             chars, _ = codes([text], digits=True)
             chars = chars[chars > 0]
             last = max(0, len(chars) - SEGMENT)
-            for start in [*range(0, last, STEP), last]:
-                if len(chars) >= GRAM:
-                    self.items.append(item)
-                    parts.append(chars[start:start + SEGMENT])
+            segments = [chars[start:start + SEGMENT] for start in [*range(0, last, STEP), last] if len(chars) >= GRAM]
+            # an item that repeats itself needs each segment only once
+            for part in {part.tobytes(): part for part in segments}.values():
+                self.items.append(item)
+                parts.append(part)
         self.lengths = np.array(list(map(len, parts)), np.int64)
         # the edits that leave at least one shared q-gram
         self.edits = np.minimum((self.lengths * EDIT_SHARE).astype(np.int64), self.lengths // GRAM - 1)
@@ -71,29 +74,46 @@ class BenchmarkIndex:
         low, high = (np.searchsorted(self.grams, grams[hits], side) for side in ("left", "right"))
         n = high - low
         hits, low, n = hits[n > 0], low[n > 0], n[n > 0]
-        entry = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        hits = np.repeat(hits, n)
-        segment = self.owner[entry]
-        # a diagonal may start before its text does, so the text is taken at the hit
-        text = np.searchsorted(bounds, hits, "right") - 1
-        whole = hits + GRAM <= bounds[text + 1]
-        hits, entry, segment, text = hits[whole], entry[whole], segment[whole], text[whole]
-        diagonal = hits - self.place[entry] + SEGMENT
-        width = 2 * (self.edits[segment] + 1)
-        found = []
-        for shift in (0, 1):
-            band = (diagonal + shift * width // 2) // width
-            keys, first, count = np.unique(np.stack([text, segment, band]), axis=1, return_index=True, return_counts=True)
-            enough = count >= self.needed[keys[1]]
-            low = keys[2] * width[first] - shift * width[first] // 2 - SEGMENT
-            found.append(np.stack([keys[0], keys[1], low])[:, enough])
-        text, segment, low = np.unique(np.concatenate(found, axis=1), axis=1)
+        text, segment, low = self._regions(hits, low, n, bounds)
         edits, start, end = self._align(chars, bounds, text, segment, low)
         ok = edits <= self.edits[segment]
         text, segment, edits, start, end = text[ok], segment[ok], edits[ok], start[ok], end[ok]
         base = ends[text]
         return text, np.array(self.items, np.int64)[segment] if len(ok) else segment, at[start] - base, at[end - 1] + 1 - base, edits
 
+    def _regions(self, hits: np.ndarray, low: np.ndarray, n: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Text, segment and first diagonal of every band with enough shared q-grams.
+
+        The q-gram at each of `hits` is that of the `n` index entries from `low` on.
+        Counts add up over pieces of bounded size, since texts and items that repeat
+        one character share very many.
+        """
+        span = int(bounds[-1]) + 2 * SEGMENT
+        tallies = [[], []]
+        piece = np.cumsum(n) // HITS
+        for some in np.split(np.arange(len(n)), np.flatnonzero(np.diff(piece)) + 1):
+            entry = np.repeat(low[some], n[some]) + np.arange(n[some].sum()) - np.repeat(np.cumsum(n[some]) - n[some], n[some])
+            hit = np.repeat(hits[some], n[some])
+            # a diagonal may start before its text does, so the text is taken at the hit
+            text = np.searchsorted(bounds, hit, "right") - 1
+            whole = hit + GRAM <= bounds[text + 1] if len(hit) else np.zeros(0, bool)
+            hit, entry, text = hit[whole], entry[whole], text[whole]
+            segment, diagonal = self.owner[entry], hit - self.place[entry] + SEGMENT
+            width = 2 * (self.edits[segment] + 1)
+            for shift in (0, 1):
+                band = (diagonal + shift * width // 2) // width
+                tallies[shift].append(np.unique((text * len(self.items) + segment) * span + band, return_counts=True))
+        found = []
+        for shift, tally in enumerate(tallies):
+            keys, place = np.unique(np.concatenate([k for k, _ in tally]), return_inverse=True)
+            count = np.bincount(place, np.concatenate([c for _, c in tally]), len(keys))
+            owner, band = np.divmod(keys, span)
+            text, segment = np.divmod(owner, max(1, len(self.items)))
+            width = 2 * (self.edits[segment] + 1)
+            first = band * width - shift * width // 2 - SEGMENT
+            found.append(np.stack([text, segment, first])[:, count >= self.needed[segment]])
+        return np.unique(np.concatenate(found, axis=1), axis=1)
+
     def _align(self, chars: np.ndarray, bounds: np.ndarray, text: np.ndarray, segment: np.ndarray, low: np.ndarray
                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Fewest edits between each segment and the text from any of the band's diagonals on, all regions at once."""

@@ -22,8 +22,8 @@ PATTERNS = {
 # The same matches, found faster: shorter runs are passed over at once.
 _LONG_HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 _KEYWORD = re.compile(r"passw|secret|token|api_?key", re.I | re.A)
-# What the automata score: long runs of credential characters with a digit.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{12,}")
+# What the automata score: long runs of credential characters.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{12,}")
 OTHER = "other"
 Span = tuple[str, int, int]
 
@@ -46,6 +46,18 @@ def ordered(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], kinds.index(s[0])))
 
 
+def untouched_candidates(text: str, spans: list[Span]) -> Iterator[re.Match]:
+    """Candidates that share no character with any of the spans."""
+    taken = sorted((start, end) for _, start, end in spans)
+    at = reach = 0  # spans that start before the candidate ends, and where the last of them ends
+    for m in CANDIDATE.finditer(text):
+        while at < len(taken) and taken[at][0] < m.end():
+            reach = max(reach, taken[at][1])
+            at += 1
+        if reach <= m.start():
+            yield m
+
+
 def labelled_strings(docs: DataFrame, documents: int = 20_000, per_kind: int = 300) -> dict[str, list[str]]:
     """Strings of each credential kind, and candidates of no kind as `other`, to learn formats from.
 
@@ -61,8 +73,7 @@ def labelled_strings(docs: DataFrame, documents: int = 20_000, per_kind: int = 3
                 for kind, start, end in spans:
                     secret = PATTERNS[kind][0].match(text, start)[PATTERNS[kind][1]]
                     out.append((kind, secret[:200]))
-                out += [(OTHER, m[0][:200]) for m in CANDIDATE.finditer(text)
-                        if not any(s < m.end() and m.start() < e for _, s, e in spans)]
+                out += [(OTHER, m[0][:200]) for m in untouched_candidates(text, spans)]
             yield pa.RecordBatch.from_pydict({"kind": pa.array([o[0] for o in out], pa.string()),
                                               "value": pa.array([o[1] for o in out], pa.string())})
 
@@ -101,7 +112,7 @@ def credential_spans(docs: DataFrame) -> DataFrame:
     Positions are in characters, end exclusive. The kinds assign, access and
     hex are matches of fixed patterns. Automata learned from such matches add
     like_assign, like_access and like_hex: strings of 12 and more credential
-    characters with a digit that no pattern touches but whose format fits. Spans
+    characters that no pattern touches but whose format fits. Spans
     are ordered by start, then kind. A text that is null, empty or without
     credentials has an empty array. Repeated rows are scanned one by one; an
     empty table gives no rows.
@@ -110,11 +121,8 @@ def credential_spans(docs: DataFrame) -> DataFrame:
 
     def scan(text: str) -> list[Span]:
         spans = pattern_spans(text)
-        taken = sorted((s, e) for _, s, e in spans)
-        for m in CANDIDATE.finditer(text):
-            if not any(s < m.end() and m.start() < e for s, e in taken) and (kind := scorer.kind(m[0])):
-                spans.append((f"like_{kind}", *m.span()))
-        return ordered(spans)
+        like = [(f"like_{kind}", *m.span()) for m in untouched_candidates(text, spans) if (kind := scorer.kind(m[0]))]
+        return ordered(spans + like)
 
     schema = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 

@@ -8,6 +8,7 @@ up to there. Words repeat, so each is worked out once per task.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -52,13 +53,17 @@ class PieceCounter(dict):
 
     def pieces(self, text: str) -> int:
         """Pieces of a text whose blanks are already marks, by one pass of dynamic programming."""
-        ends: dict[int, list[tuple[int, float]]] = {}
-        for end, match in self.automaton.iter(text):
-            ends.setdefault(end + 1, []).append(match)
-        best, count, lone = [0.0] * (len(text) + 1), [0] * (len(text) + 1), [False] * (len(text) + 1)
+        # typed arrays, since a text with double blanks is one piece of work however long it is
+        best, count, lone = array("d", bytes(8 * len(text) + 8)), array("q", bytes(8 * len(text) + 8)), bytearray(len(text) + 1)
+        matches = self.automaton.iter(text)
+        last, match = next(matches, (-1, None))
         for end in range(1, len(text) + 1):
             top, of, alone = None, 0, False
-            for length, score in sorted(ends.get(end, ()), reverse=True):
+            here = []
+            while last == end - 1:
+                here.append(match)
+                last, match = next(matches, (-1, None))
+            for length, score in sorted(here, reverse=True):
                 score += best[end - length]
                 if top is None or score > top:
                     top, of, alone = score, count[end - length] + 1, False

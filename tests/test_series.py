@@ -33,6 +33,19 @@ def test_number_within_matches_row_number(spark):
     assert (merged["n"] == merged["n_want"]).all()
 
 
+def test_rows_are_numbered_where_their_offsets_are_joined(spark):
+    """Whole rows move once: no shuffle lies between the join of the offsets and the window."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = number_within(_visits(spark), "pid", F.col("day"), ["wb"], "line", out="n")
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    window, _, _ = plan.partition("SortMergeJoin")
+    assert "Window" in window and "Exchange" not in window
+
+
 def test_neighbours_follow_numbering(spark):
     df = number_within(_visits(spark), "pid", F.col("day"), ["wb"], "line", out="n")
     got = attach_neighbours(df, "pid", "n", previous={"line": "prev_line"},

@@ -138,6 +138,12 @@ def _row_cells(batch: pa.RecordBatch, subject: str, terms: list[tuple[str, bool]
     return columns[subject].take(pa.array(rows)), numbers, values, meaning
 
 
+def together_by_subject(rows: DataFrame, subject: str) -> DataFrame:
+    """Rows sorted so that a subject's rows follow each other in one task; only very large subjects, and those at a cut, have several."""
+    others = [c for c in rows.columns if c != subject]
+    return rows.repartitionByRange(subject, *others).sortWithinPartitions(subject)
+
+
 def stacked_moments(specs: list[ModelSpec], scales: dict[str, tuple[float, float]]) -> DataFrame:
     """Sums of products of two cells for all models on one frame, in a single scan of it.
 
@@ -180,7 +186,8 @@ def stacked_moments(specs: list[ModelSpec], scales: dict[str, tuple[float, float
             yield table(model, pa.nulls(len(pairs), subject_type), [a for a, _ in pairs], [b for _, b in pairs], np.array(list(found.values()), float))
 
     schema = f"model string, subject {kind.simpleString()}, a int, a_level string, b int, b_level string, total double"
-    cells = cut_lineage(rows.mapInArrow(add_up, schema).groupBy("model", "subject", "a", "a_level", "b", "b_level").agg(F.sum("total").alias("total")))
+    # a task then adds up most subjects as a whole, and has few cells to hold and to pass on
+    cells = cut_lineage(together_by_subject(rows, "subject key").mapInArrow(add_up, schema).groupBy("model", "subject", "a", "a_level", "b", "b_level").agg(F.sum("total").alias("total")))
     # a subject has one cell per number and level that it shows
     per_subject = cells.where(F.col("b").isNull()).groupBy("model", "subject").agg(
         F.collect_list(F.struct("a", "a_level", "total")).alias("cells"), F.max(F.when(F.col("a") == 0, F.col("total"))).cast("long").alias("k"))

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlab.operators.mixed import ModelSpec, fit_random_intercept
+from cohortlab.operators.mixed import ModelSpec, fit_random_intercept, together_by_subject
 
 LEVELS = ["low", "mid", "high"]
 
@@ -97,3 +97,11 @@ def test_models_without_rows_and_absent_baselines(spark):
     assert fit_random_intercept(spark, [ModelSpec("none", df.where("false"), "y", "subject", ["x"])]).count() == 0
     with pytest.raises(Exception, match="baseline 'other' of level is absent"):
         fit_random_intercept(spark, [ModelSpec("odd", df, "y", "subject", [], {"level": "other"})]).collect()
+
+
+def test_rows_of_a_subject_come_to_one_task(spark):
+    rows = spark.range(6000).select((F.col("id") % 500).alias("subject"), F.col("id").cast("double").alias("x")).repartition(7)
+    placed = together_by_subject(rows, "subject").select("subject", "x", F.spark_partition_id().alias("task")).toPandas()
+    assert sorted(placed["x"]) == list(range(6000)) and placed["task"].nunique() > 1
+    # only the subject at a cut may lie in two tasks
+    assert len(placed[["subject", "task"]].drop_duplicates()) < 500 + placed["task"].nunique()

@@ -101,7 +101,12 @@ def test_models_without_rows_and_absent_baselines(spark):
 
 def test_rows_of_a_subject_come_to_one_task(spark):
     rows = spark.range(6000).select((F.col("id") % 500).alias("subject"), F.col("id").cast("double").alias("x")).repartition(7)
-    placed = together_by_subject(rows, "subject").select("subject", "x", F.spark_partition_id().alias("task")).toPandas()
+    # so few rows would otherwise be put into a single task
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        placed = together_by_subject(rows, "subject").select("subject", "x", F.spark_partition_id().alias("task")).toPandas()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert sorted(placed["x"]) == list(range(6000)) and placed["task"].nunique() > 1
     # only the subject at a cut may lie in two tasks
     assert len(placed[["subject", "task"]].drop_duplicates()) < 500 + placed["task"].nunique()

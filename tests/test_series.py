@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlab.operators.common import crowded_keys, join_dealt
 from cohortlab.operators.correlation import spearman_matrix, spearman_test
-from cohortlab.operators.sequence import attach_neighbours, fill_down, number_within
+from cohortlab.operators.sequence import attach_neighbours, fill_down, linked_series, number_within
 
 
 def _visits(spark):
@@ -46,6 +47,57 @@ def test_rows_are_numbered_where_their_offsets_are_joined(spark):
     assert "Window" in window and "Exchange" not in window
 
 
+@pytest.mark.parametrize("batch_rows", [1, 3, 10_000])
+def test_linked_series_goes_on_across_ranges_and_batches(spark, batch_rows):
+    rng = np.random.default_rng(3)
+    pid = rng.choice([1, 2, 3, 4, 5, None], 300, p=[0.02, 0.6, 0.1, 0.1, 0.1, 0.08])
+    rows = [(None if p is None else int(p), int(day), line) for line, (p, day) in enumerate(zip(pid, rng.integers(0, 20, 300)))]
+    wanted = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16",
+              "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        df = spark.createDataFrame(rows, "pid long, day int, line long")
+        got = linked_series(df, "pid", ["day", "line"], "n", previous={"line": "prev"}, following={"line": "next", "day": "next_day"}).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    groups = {}
+    for row in sorted(rows, key=lambda r: r[1:]):
+        groups.setdefault(row[0], []).append(row)
+    want = set()
+    for group in groups.values():
+        for i, (p, day, line) in enumerate(group):
+            after = group[i + 1] if i + 1 < len(group) else (None, None, None)
+            want.add((p, day, line, i + 1, group[i - 1][2] if i else None, after[2], after[1]))
+    assert len(got) == len(rows) and {tuple(r) for r in got} == want
+
+
+def test_visits_are_shuffled_once_as_whole_rows(spark):
+    """The series needs no join of whole rows with whole rows, however large the tables are."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = linked_series(_visits(spark), "pid", ["day", "wb", "line"], "n", previous={"line": "prev"}, following={"line": "next"})
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_rows_of_a_crowded_key_are_dealt_and_joined_like_others(spark, how):
+    left = spark.range(60).selectExpr("IF(id < 40, 1, IF(id < 50, NULL, id)) AS k", "id AS row")
+    right = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (55, "d"), (99, "e")], "k long, name string")
+    crowded = crowded_keys(left, "k", most=6)
+    assert {tuple(r) for r in crowded.collect()} == {(1, 7), (None, 2)}
+    got = sorted(join_dealt(left, right, "k", crowded, how).select("row", "name").collect())
+    want = [(i, name) for i in range(40) for name in "ab"] + [(i, "c") for i in range(40, 50)]
+    want += [(i, "d" if i == 55 else None) for i in range(50, 60) if i == 55 or how == "left"]
+    assert [tuple(r) for r in got] == want
+
+
 def test_neighbours_follow_numbering(spark):
     df = number_within(_visits(spark), "pid", F.col("day"), ["wb"], "line", out="n")
     got = attach_neighbours(df, "pid", "n", previous={"line": "prev_line"},

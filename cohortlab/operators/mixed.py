@@ -78,6 +78,8 @@ class ModelSpec:
     numeric: list[str] = field(default_factory=list)
     categorical: dict[str, str | None] = field(default_factory=dict)
     order: list[str] | None = None
+    # whether the frame is stored with the rows of a subject together, so that they need no shuffle
+    together: bool = False
 
     @property
     def terms(self) -> list[str]:
@@ -186,16 +188,20 @@ def stacked_moments(specs: list[ModelSpec], scales: dict[str, tuple[float, float
             yield table(model, pa.nulls(len(pairs), subject_type), [a for a, _ in pairs], [b for _, b in pairs], np.array(list(found.values()), float))
 
     schema = f"model string, subject {kind.simpleString()}, a int, a_level string, b int, b_level string, total double"
-    # a task then adds up most subjects as a whole, and has few cells to hold and to pass on
-    cells = cut_lineage(together_by_subject(rows, "subject key").mapInArrow(add_up, schema).groupBy("model", "subject", "a", "a_level", "b", "b_level").agg(F.sum("total").alias("total")))
-    # a subject has one cell per number and level that it shows
-    per_subject = cells.where(F.col("b").isNull()).groupBy("model", "subject").agg(
+    # a task adds up most subjects as a whole, and has few cells to hold and to pass on
+    placed = rows if specs[0].together else together_by_subject(rows, "subject key")
+    cells = cut_lineage(placed.mapInArrow(add_up, schema))
+    # a subject has one cell per number and level that it shows; one shuffle serves both sums
+    whole = (cells.where(F.col("b").isNull()).repartition("model", "subject")
+             .groupBy("model", "subject", "a", "a_level").agg(F.sum("total").alias("total")))
+    per_subject = whole.groupBy("model", "subject").agg(
         F.collect_list(F.struct("a", "a_level", "total")).alias("cells"), F.max(F.when(F.col("a") == 0, F.col("total"))).cast("long").alias("k"))
     crossed = (per_subject.select("model", "k", "cells", F.explode("cells").alias("x")).select("model", "k", "x", F.explode("cells").alias("y"))
                .where(F.struct("x.a", "x.a_level") <= F.struct("y.a", "y.a_level")))
     subjects = (crossed.groupBy("model", "k", "x.a", "x.a_level", F.col("y.a").alias("b"), F.col("y.a_level").alias("b_level"))
                 .agg(F.sum(F.col("x.total") * F.col("y.total")).alias("total")))
-    return cells.where(F.col("b").isNotNull()).drop("subject").withColumn("k", F.lit(None).cast("long")).unionByName(subjects)
+    overall = cells.where(F.col("b").isNotNull()).groupBy("model", "a", "a_level", "b", "b_level").agg(F.sum("total").alias("total"))
+    return overall.withColumn("k", F.lit(None).cast("long")).unionByName(subjects)
 
 
 class _Reml:
@@ -455,7 +461,7 @@ def fit_random_intercept(spark: SparkSession, specs: list[ModelSpec]) -> DataFra
     ship_package(spark)
     frames: dict[tuple, list[ModelSpec]] = {}
     for spec in specs:
-        frames.setdefault((id(spec.frame), spec.subject), []).append(spec)
+        frames.setdefault((id(spec.frame), spec.subject, spec.together), []).append(spec)
     plans, moments = {}, None
     for shared in frames.values():
         numbers = {c for spec in shared for c in (*spec.terms, spec.y) if c not in spec.categorical}

@@ -110,3 +110,10 @@ def test_rows_of_a_subject_come_to_one_task(spark):
     assert sorted(placed["x"]) == list(range(6000)) and placed["task"].nunique() > 1
     # only the subject at a cut may lie in two tasks
     assert len(placed[["subject", "task"]].drop_duplicates()) < 500 + placed["task"].nunique()
+
+
+def test_frames_kept_together_and_others_give_the_same_fit(spark):
+    df = frame(spark, visits())
+    fits = [fit_random_intercept(spark, [ModelSpec("m", df, "y", "subject", ["x"], {"level": "low"}, together=t)]).toPandas() for t in (True, False)]
+    for column in ("estimate", "std_error", "subject_variance"):
+        assert np.allclose(fits[0][column].astype(float), fits[1][column].astype(float), rtol=1e-5, equal_nan=True)

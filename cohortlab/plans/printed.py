@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.plans import models
+from cohortlab.sources.workspace import cut_lineage
 
 BASELINE_MARK = "—"
 
@@ -68,4 +69,5 @@ def report_regression_tables(spark: SparkSession, folder: str) -> DataFrame:
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
-    return printed_lines(rows)
+    # headings and lines both read the coefficients, so the models' inputs are summed once
+    return printed_lines(cut_lineage(rows))

@@ -1,5 +1,7 @@
 """Printed regression tables on hand-worked numbers and on the smallest tables."""
 
+import os
+
 import pytest
 
 from cohortlab.plans import models
@@ -22,7 +24,10 @@ def test_p_values_have_more_decimals_the_smaller_they_are(spark, value, text):
 
 
 def test_report_has_a_heading_and_a_baseline_for_each_text_covariate(spark):
-    rows = report_regression_tables(spark, data_dir("sf0.001")).collect()
+    report = report_regression_tables(spark, data_dir("sf0.001"))
+    # headings and lines read one stored table of coefficients
+    assert len({os.path.dirname(f) for f in report.inputFiles()}) == 1
+    rows = report.collect()
     for series in ("percent", "absolute"):
         tables = {t: sorted((r for r in rows if (r["series"], r["table_name"]) == (series, t)), key=lambda r: r["line"])
                   for t in ("antibody", "genotype", "adjusted")}

@@ -46,3 +46,11 @@ def test_visits_are_shuffled_once(spark, cohort, monkeypatch, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     steps = capsys.readouterr().out.split("\n\n")
     assert sum(") Exchange\n" in step and "sheet_row" in step for step in steps) == 1
+
+
+def test_no_single_task_counts_the_visits_of_all_patients(cohort, monkeypatch, capsys):
+    del vars(cohort)["crowded_patients"]
+    monkeypatch.setattr(plans, "cut_lineage", lambda df: df)
+    cohort.crowded_patients.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Coalesce" not in plan
